@@ -1,0 +1,28 @@
+"""Size checks before a broadcast.
+
+A side is broadcast only when its row count is known to be under a bound; a
+larger side goes through a shuffle join instead.  The bound is the session
+setting ``loglens.broadcast.maxRows`` (default 2,000,000 rows).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def max_broadcast_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("loglens.broadcast.maxRows", str(DEFAULT_MAX_ROWS)))
+
+
+def broadcast_if_small(df: DataFrame, what: str = "table") -> DataFrame:
+    """``F.broadcast(df)`` when it has at most the configured rows, else ``df``.
+
+    Counting runs a small job over ``df``; callers use this only for sides
+    that are already aggregates (one row per file, split, block or candidate).
+    """
+    limit = max_broadcast_rows(df)
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
