@@ -49,3 +49,17 @@ WORD_SEPARATORS = r"[ \t\n\r\f]+"
 # White space deleted before n-gram counting: the six ASCII white-space
 # characters (space, tab, newline, vertical tab, form feed, carriage return).
 NGRAM_WHITESPACE = r"[ \t\n\x0B\f\r]+"
+
+
+def re2_pattern(java_pattern: str) -> str:
+    """The same pattern for RE2 engines (such as DuckDB's), used by reference SQL.
+
+    Drops the ``(?d)`` flag (RE2's ``.`` and ``$`` already treat only ``\\n``
+    as a line end) and spells ``\\S`` and ``\\d`` as explicit ASCII classes,
+    because RE2's ``\\s`` leaves out the vertical tab.
+    """
+    return (
+        java_pattern.replace("(?d)", "")
+        .replace(r"\S", r"[^ \t\n\x0B\f\r]")
+        .replace(r"\d", "[0-9]")
+    )

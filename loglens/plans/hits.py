@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import hits
+from loglens.plans.reference_sql import ACCEPTED, CLIENT, REQUEST_PATH, clf_group
 from loglens.session import new_output_folder
 from loglens.sources import tables
 from loglens.sources.files import write_counts
@@ -100,3 +101,64 @@ def url_hit_meanings(
 ) -> DataFrame:
     """Path, parsed-target and substring hits side by side for each url."""
     return hits.url_hit_meanings(tables.raw_lines(spark, root), urls)
+
+
+# ------------------------------------------------------------ reference SQL
+# What each job returns, in SQL over a view ``access_lines``; the tests
+# compare the jobs with these.
+
+_URL_COUNTS = f"""
+  SELECT url, count(*) AS hits
+  FROM (SELECT {REQUEST_PATH} AS url FROM access_lines)
+  WHERE url IS NOT NULL GROUP BY url"""
+
+_IP_COUNTS = f"""
+  SELECT ip, count(*) AS hits
+  FROM (SELECT {CLIENT} AS ip FROM access_lines)
+  WHERE ip IS NOT NULL GROUP BY ip"""
+
+URL_HIT_RANKING_SQL = f"""
+SELECT url, hits, row_number() OVER (ORDER BY hits DESC, url) AS rank
+FROM ({_URL_COUNTS}) ORDER BY rank"""
+
+IP_HIT_RANKING_SQL = f"""
+SELECT ip, hits, row_number() OVER (ORDER BY hits DESC, ip) AS rank
+FROM ({_IP_COUNTS}) ORDER BY rank"""
+
+TOP_URLS_SQL = URL_HIT_RANKING_SQL + f" LIMIT {TOP_K}"
+
+TOP_IPS_SQL = IP_HIT_RANKING_SQL + f" LIMIT {TOP_K}"
+
+BUSIEST_URL_SQL = f"SELECT url, hits FROM ({_URL_COUNTS}) ORDER BY hits DESC, url LIMIT 1"
+
+BUSIEST_IP_SQL = f"SELECT ip, hits FROM ({_IP_COUNTS}) ORDER BY hits DESC, ip LIMIT 1"
+
+EXACT_URL_HIT_COUNT_SQL = f"SELECT url, hits FROM ({_URL_COUNTS}) WHERE url = '{HOME_LOGO}'"
+
+EXACT_IP_HIT_COUNT_SQL = f"SELECT ip, hits FROM ({_IP_COUNTS}) WHERE ip = '{WATCHED_CLIENT}'"
+
+LOADING_GIF_LINE_HITS_SQL = f"""
+SELECT '{LOADING_GIF}' AS needle, count(*) AS hits FROM access_lines
+WHERE contains(line, '{LOADING_GIF}') HAVING count(*) > 0"""
+
+LIGHTBOX_LINE_HITS_SQL = f"""
+SELECT '{LIGHTBOX_JS}' AS needle, count(*) AS hits FROM access_lines
+WHERE contains(line, '{LIGHTBOX_JS}') HAVING count(*) > 0"""
+
+TWO_URL_HIT_COUNTS_SQL = f"""
+SELECT w.url, c.hits
+FROM (VALUES ('{LOADING_GIF}'), ('{LIGHTBOX_JS}')) AS w(url)
+LEFT JOIN ({_URL_COUNTS}) AS c ON c.url = w.url"""
+
+URL_HIT_MEANINGS_SQL = f"""
+WITH urls(url) AS (VALUES ('{SITE_CSS}'), ('{HOME_LOGO}'), ('{LOADING_GIF}'), ('{LIGHTBOX_JS}')),
+paths AS (SELECT {REQUEST_PATH} AS path,
+                 CASE WHEN {ACCEPTED}
+                      THEN {clf_group(6)} END AS target,
+                 line
+          FROM access_lines)
+SELECT u.url,
+       (SELECT count(*) FROM paths WHERE path = u.url) AS path_hits,
+       (SELECT count(*) FROM paths WHERE target = u.url) AS parsed_hits,
+       (SELECT count(*) FROM paths WHERE contains(line, u.url)) AS line_hits
+FROM urls AS u"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.accesslog import is_access_line
 from loglens.operators import counters, hits, requests
+from loglens.plans.reference_sql import ACCEPTED, REQUEST_FIELDS, clf_group
 from loglens.session import job_folder, new_output_folder, source_key
 from loglens.sources import store, tables
 
@@ -157,3 +158,76 @@ def store_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Paths of the four stored tables of ``root``'s store."""
     folder = store_folder(spark, root)
     return {name: os.path.join(folder, name) for name in store.TABLES}
+
+
+# ------------------------------------------------------------ reference SQL
+# What each job returns, in SQL over views named after the tables.
+
+PARSED_REQUESTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY f.arrived_at NULLS LAST, a.log_file, a.line_no) AS id,
+       a.log_file, a.line_no, {REQUEST_FIELDS}
+FROM access_lines AS a LEFT JOIN log_files AS f USING (log_file)
+WHERE {ACCEPTED}"""
+
+REJECTED_LOG_LINES_SQL = f"""
+SELECT log_file, line_no, line FROM access_lines WHERE NOT {ACCEPTED}"""
+
+LOAD_ACCESS_LOG_SQL = f"""
+SELECT count(*) FILTER (WHERE {ACCEPTED}) AS inserted,
+       count(*) FILTER (WHERE NOT {ACCEPTED}) AS rejected
+FROM access_lines"""
+
+IP_COUNTERS_SQL = f"""
+SELECT ip, count(*) AS hits
+FROM (SELECT {clf_group(1)} AS ip FROM access_lines WHERE {ACCEPTED})
+GROUP BY ip"""
+
+URL_COUNTERS_SQL = f"""
+SELECT url, count(*) AS hits
+FROM (SELECT {clf_group(6)} AS url FROM access_lines WHERE {ACCEPTED})
+GROUP BY url"""
+
+BUSIEST_URL_FROM_COUNTERS_SQL = """
+SELECT url, hits FROM url_counts_prior ORDER BY hits DESC, url LIMIT 1"""
+
+BUSIEST_IP_FROM_COUNTERS_SQL = """
+SELECT ip, hits FROM ip_counts_prior ORDER BY hits DESC, ip LIMIT 1"""
+
+REQUESTS_BY_ID_SQL = f"SELECT * FROM ({PARSED_REQUESTS_SQL}) WHERE id = {LOOKUP_ID}"
+
+REQUESTS_BY_CLIENT_SQL = f"SELECT * FROM ({PARSED_REQUESTS_SQL}) WHERE ip = '{LOOKUP_CLIENT}'"
+
+REQUESTS_BY_URL_SQL = f"SELECT * FROM ({PARSED_REQUESTS_SQL}) WHERE url = '{LOOKUP_URL}'"
+
+MERGE_IP_COUNTERS_SQL = f"""
+SELECT ip, CAST(sum(hits) AS BIGINT) AS hits
+FROM (SELECT ip, hits FROM ip_counts_prior UNION ALL {IP_COUNTERS_SQL})
+GROUP BY ip"""
+
+MERGE_URL_COUNTERS_SQL = f"""
+SELECT url, CAST(sum(hits) AS BIGINT) AS hits
+FROM (SELECT url, hits FROM url_counts_prior UNION ALL {URL_COUNTERS_SQL})
+GROUP BY url"""
+
+LOAD_REPORT_BY_FILE_SQL = f"""
+SELECT f.log_file, f.server, f.arrived_at,
+       count(a.line) AS lines,
+       count(a.line) FILTER (WHERE {ACCEPTED}) AS accepted,
+       count(a.line) FILTER (WHERE NOT {ACCEPTED}) AS rejected
+FROM log_files AS f LEFT JOIN access_lines AS a USING (log_file)
+GROUP BY f.log_file, f.server, f.arrived_at"""
+
+INCREMENTAL_LOAD_ACCESS_LOG_SQL = f"""
+WITH per_line AS (
+  SELECT CASE WHEN f.arrived_at < TIMESTAMP '{INCREMENT_CUTOFF:%Y-%m-%d %H:%M:%S}' THEN 1 ELSE 2 END AS batch,
+         {ACCEPTED} AS ok
+  FROM access_lines AS a JOIN log_files AS f USING (log_file)),
+per_batch AS (
+  SELECT b.batch,
+         count(p.ok) FILTER (WHERE p.ok) AS inserted,
+         count(p.ok) FILTER (WHERE NOT p.ok) AS rejected
+  FROM (VALUES (1), (2)) AS b(batch) LEFT JOIN per_line AS p USING (batch)
+  GROUP BY b.batch)
+SELECT CAST(batch AS INTEGER) AS batch, inserted, rejected,
+       CAST(sum(inserted) OVER (ORDER BY batch) AS BIGINT) AS last_id
+FROM per_batch ORDER BY batch"""

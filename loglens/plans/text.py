@@ -41,3 +41,22 @@ def char_ngram_frequencies(spark: SparkSession, root: str, n: int = NGRAM_N) ->
 def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K) -> DataFrame:
     """The k most frequent words: (word, count, rank)."""
     return hits.top_k(text.word_counts(tables.text_lines(spark, root)), "word", k, "count")
+
+
+# ------------------------------------------------------------ reference SQL
+# What each job returns, in SQL over a view ``text_lines``.
+
+WORD_FREQUENCIES_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split_regex(line, '[ \t\n\r\f]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word"""
+
+CHAR_NGRAM_FREQUENCIES_SQL = rf"""
+WITH s AS (SELECT regexp_replace(line, '[ \t\n\x0B\f\r]+', '', 'g') AS t FROM text_lines)
+SELECT substring(t, i, {NGRAM_N}) AS ngram, count(*) AS count
+FROM s, range(1, length(t) - {NGRAM_N} + 2) AS r(i)
+GROUP BY 1"""
+
+TOP_WORDS_SQL = f"""
+SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank
+FROM ({WORD_FREQUENCIES_SQL}) ORDER BY rank LIMIT {TOP_WORDS_K}"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import traffic
+from loglens.plans.reference_sql import ACCEPTED, clf_group, utc_time
 from loglens.sources import tables
 
 DAILY_TOP_K = 3
@@ -43,3 +44,51 @@ def top_url_per_client(spark: SparkSession, root: str) -> DataFrame:
 def client_url_hits(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests per (client, parsed URL)."""
     return traffic.client_url_hits(tables.raw_lines(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL
+# What each report returns, in SQL over a view ``access_lines``.
+
+_ACCEPTED_ROWS = f"""
+  SELECT {clf_group(1)} AS ip, {clf_group(4)} AS time, {clf_group(6)} AS url,
+         CAST({clf_group(8)} AS INTEGER) AS status,
+         CAST(NULLIF({clf_group(9)}, '-') AS DECIMAL(38,0)) AS size
+  FROM access_lines WHERE {ACCEPTED}"""
+
+_TIMED_ROWS = f"""
+  SELECT *, {utc_time("time")} AS utc FROM ({_ACCEPTED_ROWS})"""
+
+STATUS_COUNTS_SQL = f"""
+SELECT status, count(*) AS hits FROM ({_ACCEPTED_ROWS}) GROUP BY status"""
+
+BYTES_BY_URL_SQL = f"""
+SELECT url, count(*) AS requests, count(size) AS sized,
+       CAST(sum(size) AS DECIMAL(38,0)) AS bytes
+FROM ({_ACCEPTED_ROWS}) GROUP BY url"""
+
+HOURLY_HITS_SQL = f"""
+SELECT date_trunc('hour', utc) AS hour_utc, count(*) AS hits,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
+FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL GROUP BY 1"""
+
+DAILY_TOP_URLS_SQL = f"""
+SELECT day, rank, url, hits FROM (
+  SELECT day, url, hits,
+         row_number() OVER (PARTITION BY day ORDER BY hits DESC, url) AS rank
+  FROM (SELECT CAST(utc AS DATE) AS day, url, count(*) AS hits
+        FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= {DAILY_TOP_K}"""
+
+CLIENT_URL_HITS_SQL = f"""
+SELECT ip, url, count(*) AS hits FROM ({_ACCEPTED_ROWS}) GROUP BY ip, url"""
+
+URL_REACH_SQL = f"""
+SELECT url, count(*) AS hits, count(DISTINCT ip) AS clients
+FROM ({_ACCEPTED_ROWS}) GROUP BY url"""
+
+TOP_URL_PER_CLIENT_SQL = f"""
+SELECT ip, url, hits, total FROM (
+  SELECT ip, url, hits, sum(hits) OVER (PARTITION BY ip) AS total,
+         row_number() OVER (PARTITION BY ip ORDER BY hits DESC, url) AS pick
+  FROM ({CLIENT_URL_HITS_SQL}))
+WHERE pick = 1"""
