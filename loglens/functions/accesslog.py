@@ -91,3 +91,22 @@ def utc_time(time: str | Column = "time") -> Column:
         t.rlike(patterns.CLF_TIME),
         local - F.make_dt_interval(F.lit(0), F.lit(0), signed, F.lit(0)),
     )
+
+
+def utc_instant(utc_wall_clock: str | Column) -> Column:
+    """A zone-less UTC time as a ``TIMESTAMP`` instant, whatever the session zone."""
+    c = _col(utc_wall_clock)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.second(c).cast("decimal(16,6)"),
+        F.lit("UTC"),
+    )
+
+
+def utc_wall_clock(instant: str | Column) -> Column:
+    """A ``TIMESTAMP`` instant as a zone-less UTC time, whatever the session zone."""
+    micros = F.unix_micros(_col(instant))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (micros / F.lit(1_000_000)).cast("decimal(18,6)")
+    )

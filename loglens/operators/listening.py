@@ -9,7 +9,7 @@ LISTENS_SCHEMA = "user_id bigint, artist_id bigint, weight bigint"
 
 # The artist ranking as one SQL query over a view of the listening table:
 # total weight per artist, NULL totals last, ties by artist id, first n rows.
-TOP_ARTISTS_SQL = """
+TOP_ARTISTS_QUERY = """
 SELECT artist_id, `count`, CAST(row_number() OVER (
          ORDER BY `count` DESC NULLS LAST, artist_id ASC) AS BIGINT) AS rank
 FROM (
@@ -48,9 +48,29 @@ def top_artists(plays: DataFrame, n: int = 30, view: str = "listens") -> DataFra
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    return sql_over_view(plays, view, TOP_ARTISTS_SQL.replace("{n}", str(int(n))))
+    return sql_over_view(plays, view, TOP_ARTISTS_QUERY.replace("{n}", str(int(n))))
 
 
 def read_listens(spark: SparkSession, path: str) -> DataFrame:
     """Listening rows stored as Parquet, read with the declared schema."""
     return spark.read.schema(LISTENS_SCHEMA).parquet(path)
+
+
+# Header and types of the listening source's tab-separated files.
+LISTENS_TSV_SCHEMA = "userID bigint, artistID bigint, weight bigint"
+
+
+def read_listens_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening rows from tab-separated files with a ``userID artistID weight`` header.
+
+    Read with the declared schema in fail-fast mode, so a malformed data line
+    fails the job instead of being dropped; an empty weight reads as NULL.
+    """
+    from loglens.sources.files import read_tsv
+
+    raw = read_tsv(spark, folder, LISTENS_TSV_SCHEMA)
+    return raw.select(
+        F.col("userID").alias("user_id"),
+        F.col("artistID").alias("artist_id"),
+        F.col("weight"),
+    )

@@ -104,3 +104,12 @@ def write_counts(
     ``overwrite`` replaces it.
     """
     count_lines(counts.orderBy(F.col(key).asc()), key, count_col).write.mode(mode).text(path)
+
+
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw access-log text files as (log_file, line_no, line).
+
+    ``log_file`` is the file's path relative to ``folder``; ``line_no`` its
+    1-based line position.  Blank and repeated lines are kept untrimmed.
+    """
+    return read_lines_with_positions(spark, folder).withColumnRenamed("file", "log_file")
