@@ -65,32 +65,14 @@ def request_fields(line: str | Column = "line") -> list[Column]:
 def utc_time(time: str | Column = "time") -> Column:
     """The CLF time text as a zone-less UTC timestamp, NULL when unreadable.
 
-    The text is ``dd/MMM/yyyy:HH:mm:ss +hhmm``; the local wall-clock time is
-    built field by field and the offset is subtracted, so the session time
-    zone plays no part.
+    The text must be ``dd/MMM/yyyy:HH:mm:ss +hhmm`` (English month
+    abbreviation); one parse turns it into an instant with its offset
+    applied, and the instant is written back as UTC wall-clock time, so the
+    session time zone plays no part.
     """
     t = _col(time)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, patterns.CLF_TIME, i)
-
-    month = F.array_position(
-        F.array(*[F.lit(m.lower()) for m in patterns.MONTHS]), F.lower(part(2))
-    )
-    local = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        F.nullif(month, F.lit(0)).cast("int"),
-        part(1).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        part(6).try_cast("int"),
-    )
-    offset_minutes = part(8).try_cast("int") * 60 + part(9).try_cast("int")
-    signed = F.when(part(7) == "-", -offset_minutes).otherwise(offset_minutes)
-    return F.when(
-        t.rlike(patterns.CLF_TIME),
-        local - F.make_dt_interval(F.lit(0), F.lit(0), signed, F.lit(0)),
-    )
+    instant = F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.when(t.rlike(patterns.CLF_TIME), utc_wall_clock(instant))
 
 
 def utc_instant(utc_wall_clock: str | Column) -> Column:

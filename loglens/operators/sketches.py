@@ -10,7 +10,7 @@ error is under 0.05 % of W, and the first k estimates are the true first k
 up to that error.  Only the reports are shuffled, so the cost does not grow
 with the number of distinct keys.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+Distinct counts use Spark's DataSketches HyperLogLog aggregate (``hll_sketch_agg``).
 """
 
 from __future__ import annotations
@@ -76,15 +76,17 @@ def approx_top_k(
     return top_k(estimates, key, k, est_col)
 
 
-def approx_distinct(df: DataFrame, cols: dict[str, str], rsd: float = 0.005) -> DataFrame:
-    """One row of HyperLogLog++ distinct-count estimates, as doubles.
+def approx_distinct(df: DataFrame, cols: dict[str, str], lg_k: int = 16) -> DataFrame:
+    """One row of HyperLogLog distinct-count estimates, as doubles.
 
-    ``cols`` maps output names to input columns; ``rsd`` is the target
-    relative standard deviation (0.005 puts a 2 % error 4 deviations out).
+    ``cols`` maps output names to input columns.  Uses Spark's DataSketches
+    HLL aggregate: a sketch of 2^lg_k buckets has a relative standard error
+    of about 1.04 / 2^(lg_k/2) (0.4 % at 16), is exact while small, and
+    merges cheaply across tasks.
     """
     return df.agg(
         *[
-            F.approx_count_distinct(c, rsd).cast("double").alias(name)
+            F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double").alias(name)
             for name, c in cols.items()
         ]
     )
@@ -96,16 +98,18 @@ def approx_reach(
     distinct: str,
     est_col: str,
     count_col: str = "hits",
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """Exact rows and estimated distinct ``distinct`` values per ``group``.
 
-    The estimate is clamped to [1, rows]: a group has at least one row, and
-    never more distinct values than rows.
+    One HLL sketch per group (relative standard error about 0.8 % at
+    lg_k = 14; a sketch stays a short list while its group is small).  The
+    estimate is clamped to [1, rows]: a group has at least one row, and never
+    more distinct values than rows.
     """
     agg = df.groupBy(group).agg(
         F.count(F.lit(1)).alias(count_col),
-        F.approx_count_distinct(distinct, rsd).alias("__est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(distinct, lg_k)).alias("__est"),
     )
     return agg.select(
         group,

@@ -1,7 +1,7 @@
 """Approximate reports: busiest keys and distinct counts within stated errors.
 
 The top-k estimates are never above the true count and at most 0.05 % of
-all keyed lines below it; distinct counts use HyperLogLog++.
+all keyed lines below it; distinct counts use HyperLogLog sketches.
 """
 
 from __future__ import annotations

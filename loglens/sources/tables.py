@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots over all of them.
+
+    Regex work on raw lines is CPU-bound; a small table stored as a few
+    row groups would otherwise keep most cores idle.  Large inputs already
+    have more splits than slots and are left as they are, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -22,16 +35,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def access_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw log lines: (log_file, line_no, line)."""
-    return read_table(spark, root, "access_lines").select(
-        F.col("log_file").cast("string"),
-        F.col("line_no").cast("bigint"),
-        F.col("line").cast("string"),
+    return spread(
+        read_table(spark, root, "access_lines").select(
+            F.col("log_file").cast("string"),
+            F.col("line_no").cast("bigint"),
+            F.col("line").cast("string"),
+        )
     )
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Only the text of every raw log line: (line)."""
-    return read_table(spark, root, "access_lines").select(F.col("line").cast("string"))
+    return spread(read_table(spark, root, "access_lines").select(F.col("line").cast("string")))
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
@@ -54,10 +69,12 @@ def listens(spark: SparkSession, root: str) -> DataFrame:
 
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of plain-text documents: (text_file, line_no, line)."""
-    return read_table(spark, root, "text_lines").select(
-        F.col("text_file").cast("string"),
-        F.col("line_no").cast("bigint"),
-        F.col("line").cast("string"),
+    return spread(
+        read_table(spark, root, "text_lines").select(
+            F.col("text_file").cast("string"),
+            F.col("line_no").cast("bigint"),
+            F.col("line").cast("string"),
+        )
     )
 
 
