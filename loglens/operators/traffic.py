@@ -6,7 +6,7 @@ the fields it needs, so no report pays for parsing all nine fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.accesslog import clf_group, is_access_line, utc_time
@@ -54,11 +54,24 @@ def hourly_hits(lines: DataFrame) -> DataFrame:
     Times in any zone offset are brought to UTC; a late or out-of-order line
     counts in its own hour.  Lines whose time does not read are skipped.
     """
-    rows = with_utc_time(accepted(lines, time=4, status=8)).where(F.col("utc").isNotNull())
-    return rows.groupBy(F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")).agg(
+    rows = with_utc_time(accepted(lines, time=4, status=8))
+    per_hour = rows.groupBy(
+        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+    ).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("status").cast("int").between(500, 599)).cast("bigint").alias("errors"),
     )
+    return per_hour.where(readable_group("hour_utc"))
+
+
+def readable_group(key: str, count_col: str = "hits") -> Column:
+    """Keep groups whose time key is set, dropping the group of unreadable times.
+
+    The predicate also reads the aggregate, so Catalyst keeps it above the
+    aggregation instead of pushing a copy of the time parse into the scan
+    filter, and the parse runs once per row.
+    """
+    return F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col(count_col) > 0)
 
 
 def daily_top_urls(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -68,9 +81,11 @@ def daily_top_urls(lines: DataFrame, k: int = 3) -> DataFrame:
     a partial per-day limit before the shuffle (``WindowGroupLimit``), so a
     day with many URLs never sends them all to one task.
     """
-    rows = with_utc_time(accepted(lines, time=4, url=6)).where(F.col("utc").isNotNull())
-    per_day = rows.groupBy(F.to_date("utc").alias("day"), "url").agg(
-        F.count(F.lit(1)).alias("hits")
+    rows = with_utc_time(accepted(lines, time=4, url=6))
+    per_day = (
+        rows.groupBy(F.to_date("utc").alias("day"), "url")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(readable_group("day"))
     )
     w = Window.partitionBy("day").orderBy(F.col("hits").desc(), F.col("url").asc())
     return (

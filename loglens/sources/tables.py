@@ -20,9 +20,15 @@ def spread(df: DataFrame) -> DataFrame:
     have more splits than slots and are left as they are, with no shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    # Hash on the scan position: deterministic for a file scan, so a retried
+    # task gets the same rows, and no sort is needed as for round-robin.
+    return (
+        df.withColumn("__spread", F.monotonically_increasing_id())
+        .repartition(slots, "__spread")
+        .drop("__spread")
+    )
 
 
 def table_path(root: str, name: str) -> str:

@@ -151,17 +151,16 @@ def start_hourly_hits_stream(
     """Accepted requests per UTC hour; a late line still updates its hour.
 
     There is no watermark: every hour stays open, which is what keeps late
-    lines.  State is one row per hour, so it stays small.
+    lines.  State is one row per hour (plus one for unreadable times), so it
+    stays small.
     """
     timed = lines.where(is_access_line("line")).select(utc_time(clf_group("line", 4)).alias("utc"))
-    totals = (
-        timed.where(F.col("utc").isNotNull())
-        .groupBy(F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc"))
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    return _start(
-        totals, "complete", _snapshot_writer(output), checkpoint, "hourly_hits", available_now
-    )
+    totals = timed.groupBy(
+        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+    ).agg(F.count(F.lit(1)).alias("hits"))
+    # Unreadable times form one NULL-hour group, left out when publishing.
+    writer = _snapshot_writer(output, lambda batch: batch.where(F.col("hour_utc").isNotNull()))
+    return _start(totals, "complete", writer, checkpoint, "hourly_hits", available_now)
 
 
 def start_windowed_url_hits_stream(
