@@ -70,18 +70,17 @@ def utc_time(time: str | Column = "time") -> Column:
     applied, and the instant is written back as UTC wall-clock time, so the
     session time zone plays no part.
     """
-    t = _col(time)
-    instant = F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return F.when(t.rlike(patterns.CLF_TIME), utc_wall_clock(instant))
+    return utc_wall_clock(event_instant(time))
+
 
+def event_instant(time: str | Column = "time") -> Column:
+    """The CLF time text as a ``TIMESTAMP`` instant (offset applied), NULL when unreadable.
 
-def utc_instant(utc_wall_clock: str | Column) -> Column:
-    """A zone-less UTC time as a ``TIMESTAMP`` instant, whatever the session zone."""
-    c = _col(utc_wall_clock)
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-        F.second(c).cast("decimal(16,6)"),
-        F.lit("UTC"),
+    For event-time windows and watermarks, which need an instant.
+    """
+    t = _col(time)
+    return F.when(
+        t.rlike(patterns.CLF_TIME), F.try_to_timestamp(t, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     )
 
 

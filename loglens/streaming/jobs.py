@@ -24,28 +24,46 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.accesslog import (
     clf_group,
+    event_instant,
     is_access_line,
-    utc_instant,
     utc_time,
     utc_wall_clock,
 )
 from loglens.operators import hits, text
-from loglens.operators.numbering import number_rows
-from loglens.operators.requests import REQUEST_COLUMNS, file_order, parse_access_log
+from loglens.operators.requests import REQUEST_COLUMNS, parse_access_log
 
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "text_file string, line_no bigint, line string"
 LISTENS_SCHEMA = "user_id bigint, artist_id bigint, weight bigint"
 
-# Ids of streamed requests: epoch * 2^36 + position in the micro-batch, so
-# they are unique and positive without reading earlier batches.
-EPOCH_ID_STRIDE = 1 << 36
+# Ids of streamed requests pack (epoch, input partition, row in partition)
+# into 20 + 17 + 26 bits: unique and positive without reading earlier
+# batches or shuffling.  A value out of range fails the batch loudly.
+EPOCH_BITS, PARTITION_BITS, ROW_BITS = 20, 17, 26
+
+
+def stream_request_ids(epoch: int) -> Column:
+    """Unique positive ids for one micro-batch's rows, from their scan position."""
+    if epoch >= (1 << EPOCH_BITS) - 1:
+        raise ValueError("too many micro-batches for the id layout")
+    position = F.monotonically_increasing_id()
+    partition = F.shiftright(position, 33)
+    row = position.bitwiseAND(F.lit((1 << 33) - 1))
+    packed = (
+        F.lit((epoch + 1) << (PARTITION_BITS + ROW_BITS))
+        + F.shiftleft(partition, ROW_BITS)
+        + row
+    )
+    fits = (partition < F.lit(1 << PARTITION_BITS)) & (row < F.lit(1 << ROW_BITS))
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("micro-batch too large for the request id layout"))
+    ).cast("bigint")
 
 
 def landed_files(
@@ -178,12 +196,12 @@ def start_windowed_url_hits_stream(
     passes its end, so its state is then released.
     """
     rows = lines.where(is_access_line("line")).select(
-        utc_instant(utc_time(clf_group("line", 4))).alias("event_time"),
+        event_instant(clf_group("line", 4)).alias("event_time"),
         clf_group("line", 6).alias("url"),
     )
+    # The window drops rows whose time did not read (NULL event time).
     counted = (
-        rows.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", watermark)
+        rows.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window), "url")
         .agg(F.count(F.lit(1)).alias("hits"))
         .select(
@@ -210,22 +228,18 @@ def start_load_stream(
 ) -> StreamingQuery:
     """Append typed requests and quarantined lines as log files arrive.
 
-    Each micro-batch numbers its accepted rows in file order from
-    ``epoch * 2^36 + 1``, writes them to ``requests_out/epoch=<n>`` and its
-    rejected rows to ``quarantine_out/epoch=<n>``.
+    Each micro-batch gives its accepted rows ids from
+    :func:`stream_request_ids` and writes them to ``requests_out/epoch=<n>``,
+    and its rejected rows to ``quarantine_out/epoch=<n>``.  A replayed
+    micro-batch rewrites both folders, so every row is written exactly once.
     """
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         flagged = batch.withColumn("accepted", is_access_line("line"))
-        parsed = parse_access_log(
-            flagged.where("accepted").drop("accepted").withColumn(
-                "arrived_at", F.lit(None).cast("timestamp_ntz")
-            )
-        )
-        numbered = number_rows(parsed, file_order(), "id", start=epoch * EPOCH_ID_STRIDE + 1)
-        numbered.select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(requests_out, f"epoch={epoch}")
-        )
+        parsed = parse_access_log(flagged.where("accepted").drop("accepted"))
+        parsed.withColumn("id", stream_request_ids(epoch)).select(*REQUEST_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(os.path.join(requests_out, f"epoch={epoch}"))
         flagged.where(~F.col("accepted")).select("log_file", "line_no", "line").write.mode(
             "overwrite"
         ).parquet(os.path.join(quarantine_out, f"epoch={epoch}"))
