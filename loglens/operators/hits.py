@@ -165,3 +165,13 @@ def rank_by_hits(counts: DataFrame, key: str, count_col: str = "hits") -> DataFr
     return rank_rows(counts, _order(key, count_col), rank_col="rank").select(
         key, count_col, F.col("rank").cast("bigint")
     )
+
+
+def top_url(lines: DataFrame, k: int = 1) -> DataFrame:
+    """The k most requested positional paths of raw lines: (url, hits, rank)."""
+    return top_k(hits_by_url(lines), "url", k)
+
+
+def top_ip(lines: DataFrame, k: int = 1) -> DataFrame:
+    """The k busiest clients of raw lines: (ip, hits, rank)."""
+    return top_k(hits_by_ip(lines), "ip", k)

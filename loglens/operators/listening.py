@@ -31,6 +31,13 @@ def artist_totals(plays: DataFrame, key: str = "artist_id", weight: str = "weigh
     return plays.groupBy(key).agg(F.sum(F.col(weight).cast("bigint")).alias("count"))
 
 
+def artist_listen_totals(
+    plays: DataFrame, key: str = "artist_id", weight: str = "weight"
+) -> DataFrame:
+    """Alias of :func:`artist_totals` under the listening source's own name."""
+    return artist_totals(plays, key, weight)
+
+
 def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
     """Publish ``df`` as ``global_temp.<name>`` (replacing it) and run ``query``.
 

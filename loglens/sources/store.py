@@ -266,3 +266,17 @@ def read_increment_counters(spark: SparkSession, store: str, key: str) -> DataFr
     return spark.read.parquet(
         os.path.join(store, f"{key}_counters", f"version={latest}")
     ).select(key, "hits")
+
+
+def top_url_from_counters(spark: SparkSession, store: str, k: int = 1) -> DataFrame:
+    """The k URLs with the highest stored counters, without rereading the log."""
+    from loglens.operators.hits import top_k
+
+    return top_k(read_counters(spark, store, "url"), "url", k)
+
+
+def top_ip_from_counters(spark: SparkSession, store: str, k: int = 1) -> DataFrame:
+    """The k clients with the highest stored counters, without rereading the log."""
+    from loglens.operators.hits import top_k
+
+    return top_k(read_counters(spark, store, "ip"), "ip", k)
