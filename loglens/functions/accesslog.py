@@ -37,6 +37,22 @@ def clf_group(line: str | Column, index: int) -> Column:
     return F.regexp_extract(_col(line), patterns.CLF, index)
 
 
+# CLF groups that are never empty on a matching line (all but the protocol),
+# so a non-empty value also shows that the line fits the format.
+NON_EMPTY_GROUPS = frozenset({1, 2, 3, 4, 5, 6, 8, 9})
+
+
+def accepted_group(line: str | Column, index: int) -> Column:
+    """Group ``index`` of an accepted line, NULL for a rejected one.
+
+    One regex evaluation answers both questions: for the groups in
+    ``NON_EMPTY_GROUPS`` an empty result means the line did not match.
+    """
+    if index not in NON_EMPTY_GROUPS:
+        raise ValueError(f"group {index} may be empty on an accepted line")
+    return F.nullif(clf_group(line, index), F.lit(""))
+
+
 def _dash_is_null(c: Column) -> Column:
     return F.nullif(c, F.lit("-"))
 

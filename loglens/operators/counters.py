@@ -2,33 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import clf_group, is_access_line
+from loglens.functions.accesslog import accepted_group
 
 
 def accepted_keys(lines: DataFrame, *keys: str) -> DataFrame:
-    """The ``ip`` and/or ``url`` (CLF groups 1 and 6) of every accepted line."""
+    """The ``ip`` and/or ``url`` (CLF groups 1 and 6) of every line, NULL when rejected.
+
+    No row is filtered out here: each key costs one regex evaluation, which
+    also decides acceptance, and consumers drop the NULL group after their
+    aggregate (see :func:`kept_group`).
+    """
     group = {"ip": 1, "url": 6}
-    return lines.where(is_access_line("line")).select(
-        *[clf_group("line", group[k]).alias(k) for k in keys]
-    )
+    return lines.select(*[accepted_group("line", group[k]).alias(k) for k in keys])
+
+
+def kept_group(key: str, count_col: str = "hits") -> Column:
+    """Drop the NULL-key group after an aggregate; keep every other group.
+
+    The predicate also reads the aggregate, so Catalyst keeps it above the
+    aggregation instead of pushing a second regex evaluation into the scan.
+    """
+    return F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col(count_col) > 0)
 
 
 def counters(requests: DataFrame, key: str) -> DataFrame:
-    """Accepted requests per ``key``: (key, hits).  Sums to the accepted rows."""
+    """Requests per ``key``: (key, hits).  Sums to the rows of ``requests``."""
     return requests.groupBy(key).agg(F.count(F.lit(1)).alias("hits"))
 
 
+def accepted_counters(lines: DataFrame, key: str) -> DataFrame:
+    """Accepted raw lines per ``key`` ('ip' or 'url'): (key, hits)."""
+    return counters(accepted_keys(lines, key), key).where(kept_group(key))
+
+
 def ip_counters(lines: DataFrame) -> DataFrame:
     """Accepted requests per client, from raw lines: (ip, hits)."""
-    return counters(accepted_keys(lines, "ip"), "ip")
+    return accepted_counters(lines, "ip")
 
 
 def url_counters(lines: DataFrame) -> DataFrame:
     """Accepted requests per parsed URL, from raw lines: (url, hits)."""
-    return counters(accepted_keys(lines, "url"), "url")
+    return accepted_counters(lines, "url")
 
 
 def increment_counters(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -44,4 +61,4 @@ def increment_counters(stored: DataFrame, delta: DataFrame, key: str) -> DataFra
 
 def merge_counters(stored: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     """Stored counters plus the accepted requests of ``lines``, per ``key``."""
-    return increment_counters(stored, counters(accepted_keys(lines, key), key), key)
+    return increment_counters(stored, accepted_counters(lines, key), key)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import client_ip, is_access_line, request_path
+from loglens.functions.accesslog import client_ip, request_path
 from loglens.operators.numbering import rank_rows
 
 
@@ -107,11 +107,11 @@ def url_hit_meanings(lines: DataFrame, urls: Sequence[str]) -> DataFrame:
     Each url becomes one conditional count, so the scan is read once and the
     aggregate is a single group per url list.
     """
-    from loglens.functions.accesslog import clf_group
+    from loglens.functions.accesslog import accepted_group
 
     wanted = list(dict.fromkeys(urls))
     path = request_path("line")
-    parsed = F.when(is_access_line("line"), clf_group("line", 6))
+    parsed = accepted_group("line", 6)
     exprs = []
     for i, u in enumerate(wanted):
         exprs += [

@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import clf_group, is_access_line, utc_time
+from loglens.functions.accesslog import accepted_group, utc_time
+from loglens.operators.counters import kept_group
 
 
 def accepted(lines: DataFrame, **fields: int) -> DataFrame:
-    """Accepted lines projected to the named CLF groups, e.g. ``ip=1, url=6``."""
-    return lines.where(is_access_line("line")).select(
-        *[clf_group("line", g).alias(name) for name, g in fields.items()]
-    )
+    """The named CLF groups of every line, e.g. ``ip=1, url=6``; NULL when rejected.
+
+    No row is filtered out: each field costs one regex evaluation, which also
+    decides acceptance, and each report drops the NULL group after its
+    aggregate (``kept_group``), where Catalyst cannot push a copy back down.
+    """
+    return lines.select(*[accepted_group("line", g).alias(name) for name, g in fields.items()])
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
@@ -25,6 +29,7 @@ def status_counts(lines: DataFrame) -> DataFrame:
         accepted(lines, status=8)
         .groupBy(F.col("status").cast("int").alias("status"))
         .agg(F.count(F.lit(1)).alias("hits"))
+        .where(kept_group("status"))
     )
 
 
@@ -37,10 +42,14 @@ def bytes_by_url(lines: DataFrame) -> DataFrame:
     rows = accepted(lines, url=6, size=9).select(
         "url", F.nullif(F.col("size"), F.lit("-")).cast("decimal(38,0)").alias("size")
     )
-    return rows.groupBy("url").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("size").alias("sized"),
-        F.sum("size").cast("decimal(38,0)").alias("bytes"),
+    return (
+        rows.groupBy("url")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count("size").alias("sized"),
+            F.sum("size").cast("decimal(38,0)").alias("bytes"),
+        )
+        .where(kept_group("url", "requests"))
     )
 
 
@@ -67,11 +76,10 @@ def hourly_hits(lines: DataFrame) -> DataFrame:
 def readable_group(key: str, count_col: str = "hits") -> Column:
     """Keep groups whose time key is set, dropping the group of unreadable times.
 
-    The predicate also reads the aggregate, so Catalyst keeps it above the
-    aggregation instead of pushing a copy of the time parse into the scan
-    filter, and the parse runs once per row.
+    Rejected lines have no time either, so they fall in the same dropped
+    group.  See ``kept_group`` for why the predicate reads the aggregate.
     """
-    return F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col(count_col) > 0)
+    return kept_group(key, count_col)
 
 
 def daily_top_urls(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -101,6 +109,7 @@ def client_url_hits(lines: DataFrame) -> DataFrame:
         accepted(lines, ip=1, url=6)
         .groupBy("ip", "url")
         .agg(F.count(F.lit(1)).alias("hits"))
+        .where(kept_group("ip"))
     )
 
 

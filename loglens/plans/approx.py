@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.functions.accesslog import client_ip, request_path
 from loglens.operators import sketches
+from loglens.operators.counters import kept_group
 from loglens.operators.traffic import accepted
 from loglens.sources import tables
 
@@ -38,7 +39,7 @@ def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 def approx_url_reach(spark: SparkSession, root: str) -> DataFrame:
     """Exact requests and estimated distinct clients per parsed URL."""
     rows = accepted(tables.raw_lines(spark, root), ip=1, url=6)
-    return sketches.approx_reach(rows, "url", "ip", "clients_est")
+    return sketches.approx_reach(rows, "url", "ip", "clients_est").where(kept_group("url"))
 
 
 def approx_top_artists(spark: SparkSession, root: str, n: int = TOP_ARTISTS_N) -> DataFrame:

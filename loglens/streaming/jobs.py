@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.accesslog import (
-    clf_group,
+    accepted_group,
     event_instant,
     is_access_line,
     utc_time,
@@ -138,8 +138,9 @@ def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 
 def accepted_key_stream(lines: DataFrame, key: str) -> DataFrame:
+    """The client ('ip') or parsed URL ('url') of each accepted line."""
     group = {"ip": 1, "url": 6}[key]
-    return lines.where(is_access_line("line")).select(clf_group("line", group).alias(key))
+    return lines.select(accepted_group("line", group).alias(key)).where(F.col(key).isNotNull())
 
 
 def start_counter_stream(
@@ -172,11 +173,12 @@ def start_hourly_hits_stream(
     lines.  State is one row per hour (plus one for unreadable times), so it
     stays small.
     """
-    timed = lines.where(is_access_line("line")).select(utc_time(clf_group("line", 4)).alias("utc"))
+    timed = lines.select(utc_time(accepted_group("line", 4)).alias("utc"))
     totals = timed.groupBy(
         F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
     ).agg(F.count(F.lit(1)).alias("hits"))
-    # Unreadable times form one NULL-hour group, left out when publishing.
+    # Rejected lines and unreadable times form one NULL-hour group, left out
+    # when publishing.
     writer = _snapshot_writer(output, lambda batch: batch.where(F.col("hour_utc").isNotNull()))
     return _start(totals, "complete", writer, checkpoint, "hourly_hits", available_now)
 
@@ -195,11 +197,12 @@ def start_windowed_url_hits_stream(
     ``watermark``) are dropped; a window is written once, when the watermark
     passes its end, so its state is then released.
     """
-    rows = lines.where(is_access_line("line")).select(
-        event_instant(clf_group("line", 4)).alias("event_time"),
-        clf_group("line", 6).alias("url"),
+    rows = lines.select(
+        event_instant(accepted_group("line", 4)).alias("event_time"),
+        accepted_group("line", 6).alias("url"),
     )
-    # The window drops rows whose time did not read (NULL event time).
+    # The window drops rows without an event time: rejected lines and
+    # unreadable times.
     counted = (
         rows.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window), "url")
