@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.accesslog import client_ip, request_path
+from loglens.operators.counters import kept_group
 from loglens.operators.numbering import rank_rows
 
 
@@ -32,11 +33,13 @@ def with_request_path(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def count_by(keys: DataFrame, key: str, count_col: str = "hits") -> DataFrame:
-    """Rows per non-NULL ``key``: (key, hits)."""
-    return (
-        keys.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(count_col))
+    """Rows per non-NULL ``key``: (key, hits).
+
+    The NULL group is dropped after the aggregate, so the key expression is
+    evaluated once per row rather than again in a pushed-down filter.
+    """
+    return keys.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).where(
+        kept_group(key, count_col)
     )
 
 
