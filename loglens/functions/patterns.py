@@ -52,7 +52,7 @@ NGRAM_WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def re2_pattern(java_pattern: str) -> str:
-    """The same pattern for RE2 engines (such as DuckDB's), used by reference SQL.
+    """The same pattern for RE2 engines (such as DuckDB's), used by the result SQL statements.
 
     Drops the ``(?d)`` flag (RE2's ``.`` and ``$`` already treat only ``\\n``
     as a line end) and spells ``\\S`` and ``\\d`` as explicit ASCII classes,

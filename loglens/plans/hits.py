@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import hits
-from loglens.plans.reference_sql import ACCEPTED, CLIENT, REQUEST_PATH, clf_group
+from loglens.plans.sql_fragments import ACCEPTED, CLIENT, REQUEST_PATH, clf_group
 from loglens.session import new_output_folder
 from loglens.sources import tables
 from loglens.sources.files import write_counts
@@ -103,7 +103,7 @@ def url_hit_meanings(
     return hits.url_hit_meanings(tables.raw_lines(spark, root), urls)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # What each job returns, in SQL over a view ``access_lines``; the tests
 # compare the jobs with these.
 

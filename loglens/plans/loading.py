@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.accesslog import is_access_line
 from loglens.operators import counters, hits, requests
-from loglens.plans.reference_sql import ACCEPTED, REQUEST_FIELDS, clf_group
+from loglens.plans.sql_fragments import ACCEPTED, REQUEST_FIELDS, clf_group
 from loglens.session import job_folder, new_output_folder, source_key
 from loglens.sources import store, tables
 
@@ -160,7 +160,7 @@ def store_paths(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: os.path.join(folder, name) for name in store.TABLES}
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # What each job returns, in SQL over views named after the tables.
 
 PARSED_REQUESTS_SQL = f"""

@@ -43,7 +43,7 @@ def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K) -> DataFrame
     return hits.top_k(text.word_counts(tables.text_lines(spark, root)), "word", k, "count")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # What each job returns, in SQL over a view ``text_lines``.
 
 WORD_FREQUENCIES_SQL = r"""

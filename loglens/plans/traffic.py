@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import traffic
-from loglens.plans.reference_sql import ACCEPTED, clf_group, utc_time
+from loglens.plans.sql_fragments import ACCEPTED, clf_group, utc_time
 from loglens.sources import tables
 
 DAILY_TOP_K = 3
@@ -46,7 +46,7 @@ def client_url_hits(spark: SparkSession, root: str) -> DataFrame:
     return traffic.client_url_hits(tables.raw_lines(spark, root))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # What each report returns, in SQL over a view ``access_lines``.
 
 _ACCEPTED_ROWS = f"""
