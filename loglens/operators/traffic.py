@@ -73,6 +73,27 @@ def hourly_hits(lines: DataFrame) -> DataFrame:
     return per_hour.where(readable_group("hour_utc"))
 
 
+def hourly_status_mix(lines: DataFrame) -> DataFrame:
+    """Accepted requests per UTC hour split by status class.
+
+    (hour_utc, hits, s2xx, s3xx, s4xx, s5xx, other): the error-rate view
+    behind the hourly counts.  One aggregate with conditional counts, so the
+    hour parse and the status extraction run once per line.
+    """
+    rows = with_utc_time(accepted(lines, time=4, status=8)).select(
+        "utc", F.col("status").cast("int").alias("status")
+    )
+    cls = F.floor(F.col("status") / 100)
+    per_hour = rows.groupBy(
+        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+    ).agg(
+        F.count(F.lit(1)).alias("hits"),
+        *[F.count_if(cls == c).cast("bigint").alias(f"s{c}xx") for c in (2, 3, 4, 5)],
+        F.count_if(~cls.between(2, 5)).cast("bigint").alias("other"),
+    )
+    return per_hour.where(readable_group("hour_utc"))
+
+
 def readable_group(key: str, count_col: str = "hits") -> Column:
     """Keep groups whose time key is set, dropping the group of unreadable times.
 

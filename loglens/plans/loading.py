@@ -154,6 +154,15 @@ def load_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def redelivered_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Log files whose lines repeat an earlier-arrived file, with the file they copy."""
+    from loglens.operators import deliveries
+
+    return deliveries.redelivered_copies(
+        tables.access_lines(spark, root), tables.log_files(spark, root)
+    )
+
+
 def store_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Paths of the four stored tables of ``root``'s store."""
     folder = store_folder(spark, root)
@@ -231,3 +240,23 @@ per_batch AS (
 SELECT CAST(batch AS INTEGER) AS batch, inserted, rejected,
        CAST(sum(inserted) OVER (ORDER BY batch) AS BIGINT) AS last_id
 FROM per_batch ORDER BY batch"""
+
+REDELIVERED_COPIES_SQL = """
+WITH file_lines AS (
+  SELECT DISTINCT log_file, line_no, line FROM access_lines),
+files AS (
+  SELECT f.log_file, f.arrived_at, count(*) AS lines
+  FROM log_files AS f JOIN file_lines AS r USING (log_file) GROUP BY ALL),
+pairs AS (
+  SELECT a.log_file, a.arrived_at, a.lines, b.log_file AS earlier, b.arrived_at AS earlier_at
+  FROM files AS a JOIN files AS b
+    ON a.lines = b.lines AND (b.arrived_at < a.arrived_at
+       OR (b.arrived_at = a.arrived_at AND b.log_file < a.log_file))
+  WHERE NOT EXISTS (
+    SELECT line_no, line FROM file_lines WHERE log_file = a.log_file
+    EXCEPT
+    SELECT line_no, line FROM file_lines WHERE log_file = b.log_file))
+SELECT log_file, earlier AS copy_of, arrived_at, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_file ORDER BY earlier_at, earlier) AS k
+  FROM pairs)
+WHERE k = 1"""

@@ -26,6 +26,11 @@ def hourly_hits(spark: SparkSession, root: str) -> DataFrame:
     return traffic.hourly_hits(tables.raw_lines(spark, root))
 
 
+def hourly_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests per UTC hour, split into 2xx, 3xx, 4xx, 5xx and other."""
+    return traffic.hourly_status_mix(tables.raw_lines(spark, root))
+
+
 def daily_top_urls(spark: SparkSession, root: str, k: int = DAILY_TOP_K) -> DataFrame:
     """The k most requested parsed URLs of each UTC day."""
     return traffic.daily_top_urls(tables.raw_lines(spark, root), k)
@@ -92,3 +97,12 @@ SELECT ip, url, hits, total FROM (
          row_number() OVER (PARTITION BY ip ORDER BY hits DESC, url) AS pick
   FROM ({CLIENT_URL_HITS_SQL}))
 WHERE pick = 1"""
+
+HOURLY_STATUS_MIX_SQL = f"""
+SELECT date_trunc('hour', utc) AS hour_utc, count(*) AS hits,
+       count(*) FILTER (WHERE status // 100 = 2) AS s2xx,
+       count(*) FILTER (WHERE status // 100 = 3) AS s3xx,
+       count(*) FILTER (WHERE status // 100 = 4) AS s4xx,
+       count(*) FILTER (WHERE status // 100 = 5) AS s5xx,
+       count(*) FILTER (WHERE status // 100 NOT BETWEEN 2 AND 5) AS other
+FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL GROUP BY 1"""
