@@ -131,3 +131,38 @@ def test_load_stream_equals_batch_apart_from_ids(spark, small_root, scratch):
         rows_of_spark(quarantine.select("log_file", "line_no", "line")),
         rows_of_spark(loading.rejected_log_lines(spark, small_root)),
     )
+
+
+def test_windowed_counts_emit_closed_windows_exactly(spark, scratch):
+    import datetime as dt
+
+    # Made-up, in-order requests every 7 minutes over ten hours, two paths.
+    start = dt.datetime(2026, 2, 1, 0, 0, 0)
+    rows = []
+    for i in range(86):
+        t = start + dt.timedelta(minutes=7 * i)
+        path = "/a" if i % 3 else "/b"
+        stamp = t.strftime("%d/%b/%Y:%H:%M:%S") + " +0000"
+        rows.append(("f", i + 1, f'10.0.0.1 - - [{stamp}] "GET {path} HTTP/1.1" 200 1'))
+    rows.append(("f", 999, "junk"))
+    df = spark.createDataFrame(rows, jobs.ACCESS_LINES_SCHEMA)
+    landing, ckpt, out = (os.path.join(scratch, n) for n in ("landing", "ckpt", "out"))
+    _land(spark, df, landing, "000")
+    stream = jobs.landed_files(spark, landing, jobs.ACCESS_LINES_SCHEMA)
+    jobs.run_to_end(jobs.start_windowed_url_hits_stream(stream, ckpt, out, watermark="2 hours"))
+    got = {
+        (r["window_start"], r["url"]): r["hits"]
+        for r in jobs.read_appended(
+            spark, out, "window_start timestamp_ntz, window_end timestamp_ntz, url string, hits bigint"
+        ).collect()
+    }
+    newest = start + dt.timedelta(minutes=7 * 85)
+    watermark = newest - dt.timedelta(hours=2)
+    want: dict = {}
+    for i in range(86):
+        t = start + dt.timedelta(minutes=7 * i)
+        hour = t.replace(minute=0, second=0)
+        if hour + dt.timedelta(hours=1) <= watermark:
+            key = (hour, "/a" if i % 3 else "/b")
+            want[key] = want.get(key, 0) + 1
+    assert got == want
