@@ -40,15 +40,27 @@ def partition_heavy_hitters(
     def report(batches):
         import pandas as pd
 
+        pending: list = []
         totals = None
+
+        def compact(parts):
+            merged = pd.concat(parts)
+            return merged.groupby(level=0, sort=False).sum()
+
         for pdf in batches:
             if pdf.empty:
                 continue
             if weight:
-                part = pdf.groupby(key, sort=False)[weight].sum()
+                pending.append(pdf.groupby(key, sort=False)[weight].sum())
             else:
-                part = pdf[key].value_counts(sort=False)
-            totals = part if totals is None else totals.add(part, fill_value=0)
+                pending.append(pdf[key].value_counts(sort=False))
+            # Fold batch counts into the running total once per 32 batches,
+            # not once per batch.
+            if len(pending) >= 32:
+                totals = compact(pending if totals is None else [totals, *pending])
+                pending = []
+        if pending:
+            totals = compact(pending if totals is None else [totals, *pending])
         if totals is None or totals.empty:
             return
         top = totals.nlargest(m)
