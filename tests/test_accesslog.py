@@ -130,3 +130,29 @@ def test_time_to_utc(spark):
     assert str(got[0]) == "2009-07-15 21:58:01"
     assert str(got[1]) == "2026-01-31 18:40:00"
     assert got[2] is None and got[3] is None
+
+
+def test_caching_the_input_does_not_change_results(spark):
+    lines = log_df(spark)
+    urls = ["/assets/img/loading.gif", "/assets/js/lightbox.js", "/nope"]
+    plain = sorted(map(tuple, hits.multi_url_hit_counts(lines, urls).collect()), key=str)
+    cached = lines.cache()
+    try:
+        again = sorted(map(tuple, hits.multi_url_hit_counts(cached, urls).collect()), key=str)
+        twice = sorted(map(tuple, hits.multi_url_hit_counts(cached, urls).collect()), key=str)
+    finally:
+        cached.unpersist()
+    assert plain == again == twice
+
+
+def test_counts_are_64_bit(spark):
+    from pyspark.sql import functions as F
+
+    from loglens.operators import traffic
+
+    line = '10.0.0.1 - - [01/Feb/2026:00:00:00 +0000] "GET /big HTTP/1.1" 200 999999999999999999'
+    df = log_df(spark, [line] * 30)
+    row = traffic.bytes_by_url(df).first()
+    assert row["bytes"] == 30 * 999999999999999999
+    assert traffic.bytes_by_url(df).schema["bytes"].dataType.simpleString() == "decimal(38,0)"
+    assert df.select(F.lit(1)).count() == 30
