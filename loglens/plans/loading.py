@@ -43,6 +43,12 @@ def rejected_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return requests.rejected_lines(tables.access_lines(spark, root))
 
 
+def _sources(spark: SparkSession, root: str) -> list:
+    return store.source_signature(
+        spark, [tables.table_path(root, "access_lines"), tables.table_path(root, "log_files")]
+    )
+
+
 def load_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the request store; one row (inserted, rejected)."""
     return store.load_access_log(
@@ -50,12 +56,14 @@ def load_access_log(spark: SparkSession, root: str) -> DataFrame:
         tables.access_lines(spark, root),
         tables.log_files(spark, root),
         store_folder(spark, root),
+        sources=_sources(spark, root),
     )
 
 
 def _loaded_store(spark: SparkSession, root: str) -> str:
+    """The store of ``root``, reloaded first unless it holds a load of the current tables."""
     folder = store_folder(spark, root)
-    if not store.is_loaded(spark, folder):
+    if not store.is_loaded(spark, folder, _sources(spark, root)):
         load_access_log(spark, root)
     return folder
 

@@ -86,13 +86,41 @@ def _request_writer(requests: DataFrame):
     )
 
 
+# Layout version of a store; a store written with another layout is reloaded.
+STORE_LAYOUT = 1
+
+
+def source_signature(spark: SparkSession, paths: list[str]) -> list:
+    """(path, bytes, newest modification time) of each source path, for staleness checks."""
+    out = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            out.append([path, None, None])
+            continue
+        newest, size = 0, 0
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            newest = max(newest, int(status.getModificationTime()))
+            size += int(status.getLen())
+        out.append([path, size, newest])
+    return out
+
+
 def load_access_log(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, store: str
+    spark: SparkSession,
+    lines: DataFrame,
+    files: DataFrame,
+    store: str,
+    sources: list | None = None,
 ) -> DataFrame:
     """Full refresh of the store from raw lines; returns one row (inserted, rejected).
 
     ``lines`` has (log_file, line_no, line); ``files`` has (log_file,
-    arrived_at).  Any failed write raises.
+    arrived_at).  ``sources`` (see :func:`source_signature`) is recorded in
+    the completion marker so later readers can tell whether the store is
+    current.  Any failed write raises.
     """
     marker = os.path.join(store, "_load.json")
     parsed = parse_access_log(with_arrival(lines, files))
@@ -106,7 +134,18 @@ def load_access_log(
         )
     report = read_load_report(spark, store, require_marker=False)
     inserted, rejected = report.first()
-    _write_text(spark, marker, json.dumps({"inserted": inserted, "rejected": rejected}))
+    _write_text(
+        spark,
+        marker,
+        json.dumps(
+            {
+                "inserted": inserted,
+                "rejected": rejected,
+                "layout": STORE_LAYOUT,
+                "sources": sources or [],
+            }
+        ),
+    )
     return report
 
 
@@ -125,8 +164,15 @@ def read_load_report(
     return inserted.crossJoin(rejected)
 
 
-def is_loaded(spark: SparkSession, store: str) -> bool:
-    return _exists(spark, os.path.join(store, "_load.json"))
+def is_loaded(spark: SparkSession, store: str, sources: list | None = None) -> bool:
+    """Whether the store holds a completed load of this layout (and of ``sources``)."""
+    text = _read_text(spark, os.path.join(store, "_load.json"))
+    if text is None:
+        return False
+    marker = json.loads(text)
+    if marker.get("layout") != STORE_LAYOUT:
+        return False
+    return sources is None or marker.get("sources") == sources
 
 
 def read_requests(spark: SparkSession, store: str) -> DataFrame:

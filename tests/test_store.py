@@ -69,3 +69,14 @@ def test_lookups_match_the_stored_table(spark, small_root, scratch):
     assert store.lookup_requests(reqs, ip=some["ip"] + " ").count() == 0
     top = store.top_ip_from_counters(spark, folder, 1).first()
     assert top["hits"] == store.read_counters(spark, folder, "ip").agg(F.max("hits")).first()[0]
+
+
+def test_marker_tells_current_from_stale(spark, small_root, scratch):
+    lines, files = tables.access_lines(spark, small_root), tables.log_files(spark, small_root)
+    folder = os.path.join(scratch, "store")
+    sources = store.source_signature(spark, [tables.table_path(small_root, "access_lines")])
+    assert not store.is_loaded(spark, folder, sources)
+    store.load_access_log(spark, lines, files, folder, sources=sources)
+    assert store.is_loaded(spark, folder, sources)
+    changed = [[p, size + 1, mtime] for p, size, mtime in sources]
+    assert not store.is_loaded(spark, folder, changed)
