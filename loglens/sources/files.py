@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,22 +48,26 @@ def read_lines_with_positions(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("before"),
     )
     lines = raw.join(broadcast_if_small(offsets, "split offsets"), ["path", "block"])
-    # _metadata.file_path is a percent-encoded URI; cut the folder's own
-    # encoded path off the front and decode the rest ('+' is kept as is).
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(jvm_path).toUri().getRawPath().rstrip("/") + "/"
-    encoded = F.substr(
-        F.col("path"), F.instr(F.col("path"), prefix) + F.lit(len(prefix))
-    )
-    relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return lines.select(
-        relative.alias("file"),
+        relative_path(spark, base, F.col("path")).alias("file"),
         (F.col("before") + F.col("pos") - F.col("first") + 1).alias("line_no"),
         "line",
     )
 
 
+def relative_path(spark: SparkSession, folder: str, file_path: Column) -> Column:
+    """A file's path relative to ``folder``, from Spark's ``_metadata.file_path``.
+
+    That metadata is a percent-encoded URI: the folder's own encoded path is
+    cut off the front and the rest decoded ('+' is kept as is).
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(jvm_path).toUri().getRawPath().rstrip("/") + "/"
+    encoded = F.substr(file_path, F.instr(file_path, prefix) + F.lit(len(prefix)))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_tsv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame:

@@ -37,6 +37,7 @@ from loglens.functions.accesslog import (
 )
 from loglens.operators import hits, text
 from loglens.operators.requests import REQUEST_COLUMNS, parse_access_log
+from loglens.sources.files import relative_path
 
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "text_file string, line_no bigint, line string"
@@ -83,6 +84,24 @@ def landed_files(
     )
 
 
+def landed_log_text(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """A stream of raw access-log lines from text files as they land: (log_file, line).
+
+    ``log_file`` is the file's path relative to ``folder``.  Whole files are
+    taken, oldest first, at most ``files_per_trigger`` per micro-batch; the
+    counter, top-URL, hourly and windowed streams accept this stream as is.
+    """
+    raw = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+    )
+    return raw.select(
+        relative_path(spark, folder, F.col("_metadata.file_path")).alias("log_file"),
+        F.col("value").alias("line"),
+    )
+
+
 def _snapshot_writer(output: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     def publish(batch: DataFrame, epoch: int) -> None:
         result = shape(batch) if shape else batch

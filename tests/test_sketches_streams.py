@@ -166,3 +166,20 @@ def test_windowed_counts_emit_closed_windows_exactly(spark, scratch):
             key = (hour, "/a" if i % 3 else "/b")
             want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
+    lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
+    landing, ckpt, out = (os.path.join(scratch, n) for n in ("text", "ckpt", "out"))
+    by_file: dict[str, list] = {}
+    for r in lines.orderBy("log_file", "line_no").collect():
+        by_file.setdefault(r["log_file"], []).append(r["line"])
+    for name, content in by_file.items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in content))
+    stream = jobs.landed_log_text(spark, landing)
+    jobs.run_to_end(jobs.start_counter_stream(stream, "url", ckpt, out))
+    got = rows_of_spark(jobs.read_snapshot(spark, out))
+    assert same_rows(got, rows_of_spark(counters.url_counters(lines)))
