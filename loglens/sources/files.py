@@ -14,15 +14,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def with_line_positions(raw: DataFrame, path: str = "path", block: str = "block") -> DataFrame:
+    """Add ``line_no``, each line's 1-based position in its file, to freshly read text.
+
+    ``raw`` must come straight from a text scan (no shuffle in between) with
+    ``_metadata.file_path`` as ``path`` and ``_metadata.file_block_start`` as
+    ``block``.  Each split is read by one task, in order, so a row's place
+    inside its split is its rank by ``monotonically_increasing_id``; a table
+    with one row per split (bounded by the number of splits) turns
+    split-local places into file positions.
+    """
+    tagged = raw.withColumn("__pos", F.monotonically_increasing_id())
+    blocks = tagged.groupBy(path, block).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")
+    )
+    per_file = Window.partitionBy(path).orderBy(block).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = blocks.select(
+        path,
+        block,
+        "__first",
+        F.coalesce(F.sum("__n").over(per_file), F.lit(0)).alias("__before"),
+    )
+    joined = tagged.join(broadcast_if_small(offsets, "split offsets"), [path, block])
+    return joined.withColumn(
+        "line_no", F.col("__before") + F.col("__pos") - F.col("__first") + 1
+    ).drop("__pos", "__first", "__before")
+
+
 def read_lines_with_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file under ``folder`` with their file and 1-based position.
 
     Returns (file, line_no, line), ``file`` relative to ``folder``.  Large
-    files are read as several splits in parallel.  Each split is read by one
-    task, in order, so a row's place inside its split is its rank by
-    ``monotonically_increasing_id``; a table with one row per split (bounded
-    by the number of splits) turns split-local places into file positions.
-    The text reader ends a line at ``\\n``, ``\\r`` or ``\\r\\n``.
+    files are read as several splits in parallel (see
+    :func:`with_line_positions`).  The text reader ends a line at ``\\n``,
+    ``\\r`` or ``\\r\\n``.
     """
     base = folder.rstrip("/")
     raw = (
@@ -32,26 +59,10 @@ def read_lines_with_positions(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
         )
     )
-    blocks = raw.groupBy("path", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first")
-    )
-    per_file = Window.partitionBy("path").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = blocks.select(
-        "path",
-        "block",
-        "first",
-        F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("before"),
-    )
-    lines = raw.join(broadcast_if_small(offsets, "split offsets"), ["path", "block"])
-    return lines.select(
-        relative_path(spark, base, F.col("path")).alias("file"),
-        (F.col("before") + F.col("pos") - F.col("first") + 1).alias("line_no"),
-        "line",
+    return with_line_positions(raw).select(
+        relative_path(spark, base, F.col("path")).alias("file"), "line_no", "line"
     )
 
 

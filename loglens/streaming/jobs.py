@@ -37,7 +37,7 @@ from loglens.functions.accesslog import (
 )
 from loglens.operators import hits, text
 from loglens.operators.requests import REQUEST_COLUMNS, parse_access_log
-from loglens.sources.files import relative_path
+from loglens.sources.files import relative_path, with_line_positions
 
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "text_file string, line_no bigint, line string"
@@ -85,11 +85,13 @@ def landed_files(
 
 
 def landed_log_text(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw access-log lines from text files as they land: (log_file, line).
+    """A stream of raw access-log lines from text files as they land.
 
-    ``log_file`` is the file's path relative to ``folder``.  Whole files are
-    taken, oldest first, at most ``files_per_trigger`` per micro-batch; the
-    counter, top-URL, hourly and windowed streams accept this stream as is.
+    Rows are (log_file, line, path, block): ``log_file`` is the file's path
+    relative to ``folder``; ``path`` and ``block`` locate the split, so the
+    load stream can recover line numbers.  Whole files are taken, oldest
+    first, at most ``files_per_trigger`` per micro-batch; the counter,
+    top-URL, hourly and windowed streams accept this stream as is.
     """
     raw = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
@@ -99,6 +101,8 @@ def landed_log_text(spark: SparkSession, folder: str, files_per_trigger: int = 1
     return raw.select(
         relative_path(spark, folder, F.col("_metadata.file_path")).alias("log_file"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
 
 
@@ -250,6 +254,8 @@ def start_load_stream(
 ) -> StreamingQuery:
     """Append typed requests and quarantined lines as log files arrive.
 
+    ``lines`` has (log_file, line_no, line), or comes from
+    :func:`landed_log_text`, whose line numbers are recovered per micro-batch.
     Each micro-batch gives its accepted rows ids from
     :func:`stream_request_ids` and writes them to ``requests_out/epoch=<n>``,
     and its rejected rows to ``quarantine_out/epoch=<n>``.  A replayed
@@ -257,6 +263,10 @@ def start_load_stream(
     """
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
+        if "line_no" not in batch.columns:
+            # Raw text files: a micro-batch holds whole files, so positions
+            # within each file can be recovered from its splits.
+            batch = with_line_positions(batch).drop("path", "block")
         flagged = batch.withColumn("accepted", is_access_line("line"))
         parsed = parse_access_log(flagged.where("accepted").drop("accepted"))
         parsed.withColumn("id", stream_request_ids(epoch)).select(*REQUEST_COLUMNS).write.mode(

@@ -183,3 +183,30 @@ def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
     jobs.run_to_end(jobs.start_counter_stream(stream, "url", ckpt, out))
     got = rows_of_spark(jobs.read_snapshot(spark, out))
     assert same_rows(got, rows_of_spark(counters.url_counters(lines)))
+
+
+def test_load_stream_over_landing_text_files(spark, small_root, scratch):
+    lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
+    landing, ckpt, req, rej = (os.path.join(scratch, n) for n in ("text", "ckpt", "req", "rej"))
+    by_file: dict[str, list] = {}
+    # Each (file, line number) once, so positions in the text files are line numbers.
+    distinct = lines.select("log_file", "line_no", "line").distinct()
+    for r in distinct.orderBy("log_file", "line_no").collect():
+        by_file.setdefault(r["log_file"], []).append(r["line"])
+    for name, content in by_file.items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in content))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        stream = jobs.landed_log_text(spark, landing)
+        jobs.run_to_end(jobs.start_load_stream(stream, ckpt, req, rej))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    from loglens.operators.requests import REQUEST_SCHEMA
+
+    stored = jobs.read_appended(spark, req, REQUEST_SCHEMA)
+    expected = loading.parsed_requests(spark, small_root).drop("id").distinct()
+    assert same_rows(rows_of_spark(stored.drop("id")), rows_of_spark(expected))
+    assert stored.select("id").distinct().count() == stored.count()
