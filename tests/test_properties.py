@@ -88,3 +88,34 @@ def test_partition_count_does_not_change_results(spark, values):
     one = hits.rank_by_hits(hits.hits_by_url(frame(spark, values, 1)), "url").collect()
     many = hits.rank_by_hits(hits.hits_by_url(frame(spark, values, 7)), "url").collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    content=st.lists(
+        st.tuples(
+            st.text(alphabet=st.characters(blacklist_characters="\r\n"), max_size=300),
+            st.sampled_from(["\n", "\r\n", "\r"]),
+        ),
+        min_size=1,
+        max_size=120,
+    )
+)
+def test_line_positions_survive_any_split(spark, content):
+    import os
+    import tempfile
+
+    from loglens.sources.files import read_log_folder
+
+    folder = tempfile.mkdtemp(prefix="positions-")
+    text = "".join(line + end for line, end in content)
+    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    expected = re.split(r"\r\n|\r|\n", text)[:-1]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_log_folder(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line"] for r in sorted(got, key=lambda r: r["line_no"])] == expected
+    assert sorted(r["line_no"] for r in got) == list(range(1, len(expected) + 1))
