@@ -85,9 +85,16 @@ def assign_request_ids(parsed: DataFrame, start: int = 1) -> DataFrame:
 
 
 def parsed_requests(lines: DataFrame, files: DataFrame, start: int = 1) -> DataFrame:
-    """The request table: accepted lines, typed and numbered in file order."""
-    parsed = parse_access_log(with_arrival(lines, files))
-    return assign_request_ids(parsed, start=start).select(*REQUEST_COLUMNS)
+    """The request table: accepted lines, typed and numbered in file order.
+
+    Accepted raw lines are numbered first and parsed afterwards: the sort
+    keys need no parsing, so the passes that numbering makes over its input
+    (sampling the range bounds, materializing) cost one format check per
+    line, and the nine-field parse runs once, on the numbered rows.
+    """
+    accepted = with_arrival(lines, files).where(is_access_line("line"))
+    numbered = assign_request_ids(accepted, start=start)
+    return numbered.select("id", "log_file", "line_no", *request_fields("line"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

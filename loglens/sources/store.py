@@ -28,13 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.counters import counters, increment_counters
-from loglens.operators.requests import (
-    REQUEST_COLUMNS,
-    parse_access_log,
-    assign_request_ids,
-    rejected_lines,
-    with_arrival,
-)
+from loglens.operators.requests import REQUEST_COLUMNS, parsed_requests, rejected_lines
 
 TABLES = ("requests", "rejected", "ip_counters", "url_counters")
 
@@ -123,8 +117,7 @@ def load_access_log(
     current.  Any failed write raises.
     """
     marker = os.path.join(store, "_load.json")
-    parsed = parse_access_log(with_arrival(lines, files))
-    numbered = assign_request_ids(parsed).select(*REQUEST_COLUMNS)
+    numbered = parsed_requests(lines, files)
     _request_writer(numbered).mode("overwrite").parquet(os.path.join(store, "requests"))
     rejected_lines(lines).write.mode("overwrite").parquet(os.path.join(store, "rejected"))
     stored = spark.read.parquet(os.path.join(store, "requests"))
@@ -254,8 +247,7 @@ def load_increment(
         batch_files = batch_files.join(loaded, "log_file", "left_anti")
     batch_lines = lines.join(batch_files.select("log_file"), "log_file", "left_semi")
 
-    parsed = parse_access_log(with_arrival(batch_lines, batch_files))
-    numbered = assign_request_ids(parsed, start=last_id + 1).select(*REQUEST_COLUMNS)
+    numbered = parsed_requests(batch_lines, batch_files, start=last_id + 1)
     req_path = os.path.join(store, "requests", f"batch={batch}")
     rej_path = os.path.join(store, "rejected", f"batch={batch}")
     _request_writer(numbered).mode("overwrite").parquet(req_path)
