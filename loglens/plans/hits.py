@@ -8,7 +8,6 @@ the shared checkpoint root, and refuse to reuse an existing folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import hits
@@ -27,10 +26,13 @@ TOP_K = 10
 
 
 def _publish(result: DataFrame, job: str, key: str, count_col: str = "hits") -> DataFrame:
-    """Write ``result`` as a text report in a new folder and return it, kept persisted."""
-    kept = result.persist(StorageLevel.MEMORY_AND_DISK)
-    write_counts(kept, new_output_folder(result.sparkSession, job), key, count_col)
-    return kept
+    """Write a one-row ``result`` as a text report in a new folder and return it.
+
+    The result is at most one row from a top-1 or single-key count, so
+    computing it again for the caller is cheap and keeps nothing cached.
+    """
+    write_counts(result, new_output_folder(result.sparkSession, job), key, count_col)
+    return result
 
 
 def url_hit_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import hits, text
-from loglens.session import job_folder, new_output_folder
+from loglens.session import job_folder, new_output_folder, source_key
 from loglens.sources import tables
-from loglens.sources.files import write_counts
+from loglens.sources.files import read_counts, write_counts
 
 NGRAM_N = 2
 TOP_WORDS_K = 50
 
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts over every text line, also written as ``word<TAB>count`` text."""
-    counts = text.word_counts(tables.text_lines(spark, root)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    write_counts(counts, new_output_folder(spark, "word_frequencies"), "word", "count")
-    return counts
+    """Word counts over every text line, written as ``word<TAB>count`` text and read back."""
+    counts = text.word_counts(tables.text_lines(spark, root))
+    folder = new_output_folder(spark, "word_frequencies")
+    write_counts(counts, folder, "word", "count")
+    return read_counts(spark, folder, "word", "count")
 
 
 def char_ngram_frequencies(spark: SparkSession, root: str, n: int = NGRAM_N) -> DataFrame:
-    """Character n-gram counts over every text line, written as text.
+    """Character n-gram counts over every text line, written as text and read back.
 
     The report folder is fixed per table folder and n, and each run replaces it.
     """
-    from loglens.session import source_key
-
-    counts = text.char_ngram_counts(tables.text_lines(spark, root), n).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    counts = text.char_ngram_counts(tables.text_lines(spark, root), n)
     folder = job_folder(spark, "char_ngram_frequencies", f"{source_key(root)}-n{n}")
     write_counts(counts, folder, "ngram", "count", mode="overwrite")
-    return counts
+    return read_counts(spark, folder, "ngram", "count")
 
 
 def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K) -> DataFrame:

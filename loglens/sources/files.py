@@ -128,3 +128,19 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     1-based line position.  Blank and repeated lines are kept untrimmed.
     """
     return read_lines_with_positions(spark, folder).withColumnRenamed("file", "log_file")
+
+
+def read_counts(
+    spark: SparkSession, path: str, key: str, count_col: str, key_type: str = "string"
+) -> DataFrame:
+    """Read ``key<TAB>count`` text written by :func:`write_counts`.
+
+    The count is whatever follows the last tab, so this is exact for keys
+    that hold no tab or line break (words, n-grams).
+    """
+    parts = r"^(.*)\t(-?[0-9]+|null)$"
+    raw = spark.read.text(path)
+    return raw.select(
+        F.regexp_extract("value", parts, 1).cast(key_type).alias(key),
+        F.nullif(F.regexp_extract("value", parts, 2), F.lit("null")).cast("bigint").alias(count_col),
+    )

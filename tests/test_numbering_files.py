@@ -73,6 +73,10 @@ def test_count_output_is_sorted_text(spark, scratch):
         open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-")
     )
     assert text == '/old"\t1\na\tnull\nb\t2\n'
+    from loglens.sources.files import read_counts
+
+    back = sorted(map(tuple, read_counts(spark, out, "url", "hits").collect()), key=str)
+    assert back == sorted([("b", 2), ('/old"', 1), ("a", None)], key=str)
     import pytest
 
     with pytest.raises(Exception):
