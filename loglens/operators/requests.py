@@ -36,11 +36,6 @@ REQUEST_SCHEMA = (
 )
 
 
-def with_acceptance(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``accepted``: whether the line fits the access-log format."""
-    return lines.withColumn("accepted", is_access_line(line))
-
-
 def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, rejected) rows of ``lines``; together they hold every row once."""
     ok = is_access_line("line")
@@ -75,13 +70,13 @@ def file_order():
     ]
 
 
-def assign_request_ids(parsed: DataFrame, start: int = 1) -> DataFrame:
-    """Number requests start, start+1, ... in file order, without gaps.
+def assign_request_ids(rows: DataFrame, start: int = 1) -> DataFrame:
+    """Number rows start, start+1, ... in file order, without gaps.
 
-    ``parsed`` needs ``arrived_at``, ``log_file`` and ``line_no``.  Identical
+    ``rows`` needs ``arrived_at``, ``log_file`` and ``line_no``.  Identical
     rows take adjacent ids.
     """
-    return number_rows(parsed, file_order(), id_col="id", start=start)
+    return number_rows(rows, file_order(), id_col="id", start=start)
 
 
 def parsed_requests(lines: DataFrame, files: DataFrame, start: int = 1) -> DataFrame:
