@@ -135,7 +135,9 @@ def incremental_load_access_log(
     folder = new_output_folder(spark, "incremental_store")
     lines = tables.access_lines(spark, root)
     files = tables.log_files(spark, root)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    # A zone-less literal: a Python datetime literal would pass through the
+    # local time zone of this process.
+    cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     store.load_increment(spark, lines, files.where(F.col("arrived_at") < cut), folder, 1)
     store.load_increment(spark, lines, files.where(~(F.col("arrived_at") < cut)), folder, 2)
     return store.read_increment_report(spark, folder)
