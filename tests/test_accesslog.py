@@ -156,3 +156,22 @@ def test_counts_are_64_bit(spark):
     assert row["bytes"] == 30 * 999999999999999999
     assert traffic.bytes_by_url(df).schema["bytes"].dataType.simpleString() == "decimal(38,0)"
     assert df.select(F.lit(1)).count() == 30
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, odd_root):
+    from loglens.plans import traffic
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append(
+                (
+                    sorted(map(tuple, traffic.hourly_hits(spark, odd_root).collect())),
+                    sorted(map(tuple, traffic.daily_top_urls(spark, odd_root).collect())),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
