@@ -7,7 +7,8 @@ Layout under a store folder:
   so lookups by id, client or URL skip most row groups instead of shuffling.
 - ``rejected``: the quarantine of lines that do not fit the format.
 - ``ip_counters`` and ``url_counters``: (key, hits) rollups of ``requests``.
-- ``_load.json``: written last; a store without it is incomplete.
+- ``_load.json``: marked incomplete when a load starts and complete when it
+  ends; only a complete marker makes the store readable by lookups.
 
 A full load replaces exactly these tables.  Requests are written first and
 the counters are computed from the written requests, so a failed run leaves
@@ -117,6 +118,10 @@ def load_access_log(
     current.  Any failed write raises.
     """
     marker = os.path.join(store, "_load.json")
+    # Mark the store incomplete before touching any table, so a load that
+    # fails part-way never leaves an earlier completion marker in place.
+    if _exists(spark, marker):
+        _write_text(spark, marker, json.dumps({"complete": False, "layout": STORE_LAYOUT}))
     numbered = parsed_requests(lines, files)
     _request_writer(numbered).mode("overwrite").parquet(os.path.join(store, "requests"))
     rejected_lines(lines).write.mode("overwrite").parquet(os.path.join(store, "rejected"))
@@ -132,6 +137,7 @@ def load_access_log(
         marker,
         json.dumps(
             {
+                "complete": True,
                 "inserted": inserted,
                 "rejected": rejected,
                 "layout": STORE_LAYOUT,
@@ -146,7 +152,7 @@ def read_load_report(
     spark: SparkSession, store: str, require_marker: bool = True
 ) -> DataFrame:
     """(inserted, rejected) of the stored tables, counted from their files' metadata."""
-    if require_marker and not _exists(spark, os.path.join(store, "_load.json")):
+    if require_marker and not is_loaded(spark, store):
         raise FileNotFoundError(f"no completed load in {store}")
     inserted = spark.read.parquet(os.path.join(store, "requests")).agg(
         F.count(F.lit(1)).alias("inserted")
@@ -163,7 +169,7 @@ def is_loaded(spark: SparkSession, store: str, sources: list | None = None) -> b
     if text is None:
         return False
     marker = json.loads(text)
-    if marker.get("layout") != STORE_LAYOUT:
+    if not marker.get("complete") or marker.get("layout") != STORE_LAYOUT:
         return False
     return sources is None or marker.get("sources") == sources
 

@@ -80,3 +80,19 @@ def test_marker_tells_current_from_stale(spark, small_root, scratch):
     assert store.is_loaded(spark, folder, sources)
     changed = [[p, size + 1, mtime] for p, size, mtime in sources]
     assert not store.is_loaded(spark, folder, changed)
+
+
+def test_a_failed_reload_leaves_the_store_marked_incomplete(spark, small_root, scratch):
+    lines, files = tables.access_lines(spark, small_root), tables.log_files(spark, small_root)
+    folder = os.path.join(scratch, "store")
+    store.load_access_log(spark, lines, files, folder)
+    assert store.is_loaded(spark, folder)
+    # A log file table without the arrival column makes the next load fail part-way.
+    broken = files.drop("arrived_at")
+    try:
+        store.load_access_log(spark, lines, broken, folder)
+    except Exception:
+        pass
+    assert not store.is_loaded(spark, folder)
+    store.load_access_log(spark, lines, files, folder)
+    assert store.is_loaded(spark, folder)
