@@ -324,3 +324,21 @@ def top_ip_from_counters(spark: SparkSession, store: str, k: int = 1) -> DataFra
     from loglens.operators.hits import top_k
 
     return top_k(read_counters(spark, store, "ip"), "ip", k)
+
+
+def _committed(spark: SparkSession, store: str, table: str) -> DataFrame:
+    batches = _batches(spark, store)
+    if not batches:
+        raise FileNotFoundError(f"no committed batch in {store}")
+    paths = [os.path.join(store, table, f"batch={b['batch']}") for b in batches]
+    return spark.read.option("basePath", os.path.join(store, table)).parquet(*paths)
+
+
+def read_increment_requests(spark: SparkSession, store: str) -> DataFrame:
+    """Requests of every committed batch of an incremental store (a failed batch is left out)."""
+    return _committed(spark, store, "requests").select(*REQUEST_COLUMNS)
+
+
+def read_increment_rejected(spark: SparkSession, store: str) -> DataFrame:
+    """Quarantined lines of every committed batch of an incremental store."""
+    return _committed(spark, store, "rejected").select("log_file", "line_no", "line")

@@ -43,15 +43,15 @@ def test_increments_end_where_a_full_load_ends(spark, odd_root, scratch):
     assert again == b1
     b2 = store.load_increment(spark, lines, late, inc, 2)
     assert b2["last_id"] == b1["inserted"] + b2["inserted"]
-    got = spark.read.parquet(os.path.join(inc, "requests")).drop("batch")
-    want = spark.read.parquet(os.path.join(full, "requests"))
-    assert same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    got = store.read_increment_requests(spark, inc)
+    want = store.read_requests(spark, full)
+    assert same_rows(rows_of_spark(got), rows_of_spark(want))
     for key in ("ip", "url"):
         assert same_rows(
             rows_of_spark(store.read_increment_counters(spark, inc, key)),
             rows_of_spark(store.read_counters(spark, full, key)),
         )
-    rejected = spark.read.parquet(os.path.join(inc, "rejected")).drop("batch")
+    rejected = store.read_increment_rejected(spark, inc)
     assert same_rows(rows_of_spark(rejected), rows_of_spark(store.read_rejected(spark, full)))
 
 
