@@ -1,0 +1,39 @@
+"""Size-checked broadcasts fall back to shuffle joins; output folders are new per run."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+from loglens.operators.guards import broadcast_if_small
+from loglens.session import new_output_folder, source_key
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_broadcast_only_under_the_row_limit(spark):
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spark.conf.set("loglens.broadcast.maxRows", "100")
+        joined = big.join(broadcast_if_small(small), "k")
+        assert "BroadcastHashJoin" in _plan(joined)
+        spark.conf.set("loglens.broadcast.maxRows", "10")
+        joined = big.join(broadcast_if_small(small), "k")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        assert joined.count() == 50
+    finally:
+        spark.conf.unset("loglens.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_output_folders_are_new_and_keys_stable(spark):
+    a, b = new_output_folder(spark, "job"), new_output_folder(spark, "job")
+    assert a != b
+    assert source_key("/data/x") == source_key("/data/x/") != source_key("/data/y")
