@@ -173,6 +173,24 @@ def redelivered_copies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_without_redelivered_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of a separate store that leaves out re-delivered log files.
+
+    One row (inserted, rejected, skipped_files): the files found by
+    :func:`redelivered_copies` are not loaded, so their lines count once.
+    """
+    from loglens.operators import deliveries
+
+    lines, files = tables.access_lines(spark, root), tables.log_files(spark, root)
+    copies = deliveries.redelivered_copies(lines, files).select("log_file")
+    kept_files = files.join(copies, "log_file", "left_anti")
+    kept_lines = lines.join(copies, "log_file", "left_anti")
+    folder = job_folder(spark, "store-without-copies", source_key(root))
+    report = store.load_access_log(spark, kept_lines, kept_files, folder)
+    skipped = copies.agg(F.count(F.lit(1)).alias("skipped_files"))
+    return report.crossJoin(skipped)
+
+
 def store_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """Paths of the four stored tables of ``root``'s store."""
     folder = store_folder(spark, root)
@@ -270,3 +288,11 @@ SELECT log_file, earlier AS copy_of, arrived_at, lines FROM (
   SELECT *, row_number() OVER (PARTITION BY log_file ORDER BY earlier_at, earlier) AS k
   FROM pairs)
 WHERE k = 1"""
+
+LOAD_WITHOUT_REDELIVERED_COPIES_SQL = f"""
+WITH copies AS (SELECT log_file FROM ({REDELIVERED_COPIES_SQL})),
+kept AS (SELECT line FROM access_lines WHERE log_file NOT IN (SELECT log_file FROM copies))
+SELECT count(*) FILTER (WHERE {ACCEPTED}) AS inserted,
+       count(*) FILTER (WHERE NOT {ACCEPTED}) AS rejected,
+       (SELECT count(*) FROM copies) AS skipped_files
+FROM kept"""
