@@ -89,6 +89,17 @@ def utc_time(time: str | Column = "time") -> Column:
     return utc_wall_clock(event_instant(time))
 
 
+def utc_hour(utc: str | Column = "utc") -> Column:
+    """A zone-less UTC time cut down to its hour.
+
+    ``date_trunc`` would pass it through the session time zone, where two
+    hours merge or one is missing when clocks change.
+    """
+    t = _col(utc)
+    seconds = F.second(t).cast("decimal(18,6)")
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), seconds)
+
+
 def event_instant(time: str | Column = "time") -> Column:
     """The CLF time text as a ``TIMESTAMP`` instant (offset applied), NULL when unreadable.
 

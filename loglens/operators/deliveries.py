@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """(log_file, lines, fp1, fp2) for every file, over its distinct line numbers."""
-    distinct = lines.groupBy("log_file", "line_no").agg(F.first("line").alias("line"))
-    h1 = F.xxhash64("line_no", "line")
-    h2 = F.xxhash64(F.lit("second"), "line", "line_no")
+    # Lines are hashed where they are read, so only hashes are shuffled.
+    hashed = lines.select(
+        "log_file",
+        "line_no",
+        F.xxhash64("line_no", "line").alias("h1"),
+        F.xxhash64(F.lit("second"), "line", "line_no").alias("h2"),
+    )
+    distinct = hashed.groupBy("log_file", "line_no").agg(F.min("h1").alias("h1"), F.min("h2").alias("h2"))
     return distinct.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(h1.cast("decimal(38,0)")).alias("fp1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("fp2"),
+        F.sum(F.col("h1").cast("decimal(38,0)")).alias("fp1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("fp2"),
     )
 
 

@@ -44,7 +44,7 @@ def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
     ``{view}`` in the query stands for the qualified view name.
     """
     df.createOrReplaceGlobalTempView(name)
-    return df.sparkSession.sql(query.format(view=f"global_temp.`{name}`"))
+    return df.sparkSession.sql(query.replace("{view}", f"global_temp.`{name}`"))
 
 
 def top_artists(plays: DataFrame, n: int = 30, view: str = "listens") -> DataFrame:

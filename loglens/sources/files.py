@@ -138,7 +138,8 @@ def read_counts(
     The count is whatever follows the last tab, so this is exact for keys
     that hold no tab or line break (words, n-grams).
     """
-    parts = r"^(.*)\t(-?[0-9]+|null)$"
+    # Neither . nor $ may stop at a Unicode line separator inside a key.
+    parts = r"(?s)^(.*)\t(-?[0-9]+|null)\z"
     raw = spark.read.text(path)
     return raw.select(
         F.regexp_extract("value", parts, 1).cast(key_type).alias(key),

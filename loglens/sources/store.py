@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,8 +218,27 @@ def lookup_requests(
 
 
 def _batches(spark: SparkSession, store: str) -> list[dict]:
-    text = _read_text(spark, os.path.join(store, "_batches.json"))
-    return json.loads(text) if text else []
+    """What each committed batch loaded, in batch order."""
+    fs, folder = _fs(spark, os.path.join(store, "_commits"))
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    texts = [_read_text(spark, os.path.join(store, "_commits", n)) for n in names if n.endswith(".json")]
+    return sorted((json.loads(text) for text in texts), key=lambda entry: entry["batch"])
+
+
+def _commit(spark: SparkSession, store: str, entry: dict) -> None:
+    """Commit a batch in one step: its entry is written aside, then renamed.
+
+    A crash before the rename leaves the batch uncommitted and all others as
+    they were.
+    """
+    place = os.path.join(store, "_commits", f"batch-{entry['batch']}.json")
+    aside = f"{place}.{uuid.uuid4().hex}"
+    _write_text(spark, aside, json.dumps(entry))
+    fs, source = _fs(spark, aside)
+    if not fs.rename(source, _fs(spark, place)[1]):
+        raise RuntimeError(f"batch {entry['batch']} was committed by another load")
 
 
 def load_increment(
@@ -234,8 +255,8 @@ def load_increment(
     loaded by an earlier batch are skipped.  Ids continue after the previous
     batch's largest id.  Requests and rejects go to the batch's own folders
     (overwritten on a rerun); counters get a new version that adds the batch
-    to the previous version, which stays readable.  The batch list is written
-    last: a batch missing from it is not committed and is redone in full.
+    to the previous version, which stays readable.  The batch is committed
+    last: without that it counts as not loaded and is redone in full.
     Returns the batch's (batch, inserted, rejected, last_id).
     """
     done = _batches(spark, store)
@@ -287,9 +308,7 @@ def load_increment(
         "rejected": int(rejected),
         "last_id": int(stats["max_id"]) if stats["max_id"] is not None else last_id,
     }
-    _write_text(
-        spark, os.path.join(store, "_batches.json"), json.dumps(previous + [entry])
-    )
+    _commit(spark, store, entry)
     return entry
 
 
@@ -312,6 +331,23 @@ def read_increment_counters(spark: SparkSession, store: str, key: str) -> DataFr
     ).select(key, "hits")
 
 
+def read_increment_counter_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Both counters after every committed batch: (batch, counter, item, hits)."""
+    versions = [
+        spark.read.schema(f"{key} string, hits bigint")
+        .parquet(os.path.join(store, f"{key}_counters", f"version={entry['batch']}"))
+        .select(
+            F.lit(entry["batch"]).cast("int").alias("batch"),
+            F.lit(key).alias("counter"),
+            F.col(key).alias("item"),
+            "hits",
+        )
+        for entry in _batches(spark, store)
+        for key in ("ip", "url")
+    ]
+    return reduce(DataFrame.unionByName, versions)
+
+
 def top_url_from_counters(spark: SparkSession, store: str, k: int = 1) -> DataFrame:
     """The k URLs with the highest stored counters, without rereading the log."""
     from loglens.operators.hits import top_k
