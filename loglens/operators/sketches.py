@@ -1,16 +1,12 @@
-"""Approximate heavy hitters and distinct counts.
+"""Approximate heavy hitters and distinct counts, from Spark's DataSketches aggregates.
 
-Heavy hitters: every input partition reports its own ``m`` largest keys with
-their local totals (one pass over the partition, in Arrow batches); the
-reports, at most ``m`` rows per partition, are summed per key.  A key left
-out of a partition's report has a local total of at most 1/(m+1) of that
-partition's total, so each estimate is at most W/m below the true total
-(W: the total weight of all rows) and never above it.  With m = 2000 the
-error is under 0.05 % of W, and the first k estimates are the true first k
-up to that error.  Only the reports are shuffled, so the cost does not grow
-with the number of distinct keys.
+Heavy hitters: every task keeps a frequent-items sketch of its rows and the
+sketches are merged, so only sketches are shuffled and the cost does not grow
+with the number of distinct keys.  Every key passes through the sketch; one
+that tracks ``tracked`` keys is at most about 3.5 / (4/3 tracked) of all rows
+off, 0.03 % at the default, and exact while there are fewer keys.
 
-Distinct counts use Spark's DataSketches HyperLogLog aggregate (``hll_sketch_agg``).
+Distinct counts use the HyperLogLog aggregate (``hll_sketch_agg``).
 """
 
 from __future__ import annotations
@@ -20,70 +16,22 @@ from pyspark.sql import functions as F
 
 from loglens.operators.hits import top_k
 
-DEFAULT_REPORT_SIZE = 2000
+TRACKED_KEYS = 10_000
 
 
-def partition_heavy_hitters(
-    df: DataFrame, key: str, weight: str | None = None, m: int = DEFAULT_REPORT_SIZE
+def approx_top_k(
+    df: DataFrame, key: str, k: int, est_col: str = "est_hits", tracked: int = TRACKED_KEYS
 ) -> DataFrame:
-    """Each partition's ``m`` keys with the largest local totals: (key, local).
+    """Estimated first k keys by rows: (key, est, rank), ties by key ascending.
 
-    ``weight`` (non-negative) defaults to one per row.  Rows with a NULL key
-    or a NULL weight are skipped.
+    Rows with a NULL key are skipped.
     """
-    key_type = df.schema[key].dataType.simpleString()
-    cols = [key] + ([weight] if weight else [])
-    rows = df.select(*cols).where(F.col(key).isNotNull())
-    if weight:
-        rows = rows.where(F.col(weight).isNotNull())
-
-    def report(batches):
-        import pandas as pd
-
-        pending: list = []
-        totals = None
-
-        def compact(parts):
-            merged = pd.concat(parts)
-            return merged.groupby(level=0, sort=False).sum()
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if weight:
-                pending.append(pdf.groupby(key, sort=False)[weight].sum())
-            else:
-                pending.append(pdf[key].value_counts(sort=False))
-            # Fold batch counts into the running total once per 32 batches,
-            # not once per batch.
-            if len(pending) >= 32:
-                totals = compact(pending if totals is None else [totals, *pending])
-                pending = []
-        if pending:
-            totals = compact(pending if totals is None else [totals, *pending])
-        if totals is None or totals.empty:
-            return
-        top = totals.nlargest(m)
-        yield pd.DataFrame({key: top.index, "local": top.to_numpy().astype("int64")})
-
-    return rows.mapInPandas(report, f"{key} {key_type}, local bigint")
-
-
-def approx_top_k(
-    df: DataFrame,
-    key: str,
-    k: int,
-    weight: str | None = None,
-    est_col: str = "est_hits",
-    m: int = DEFAULT_REPORT_SIZE,
-) -> DataFrame:
-    """Estimated first k keys by total: (key, est, rank), ties by key ascending."""
-    if m < k:
-        raise ValueError("the per-partition report must hold at least k keys")
-    estimates = (
-        partition_heavy_hitters(df, key, weight, m)
-        .groupBy(key)
-        .agg(F.sum("local").cast("bigint").alias(est_col))
+    if tracked < k:
+        raise ValueError("the sketch must track at least k keys")
+    rows = df.where(F.col(key).isNotNull())
+    found = rows.agg(F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})").alias("top"))
+    estimates = found.select(F.inline("top")).select(
+        F.col("item").alias(key), F.col("count").cast("bigint").alias(est_col)
     )
     return top_k(estimates, key, k, est_col)
 

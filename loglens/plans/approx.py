@@ -1,7 +1,7 @@
 """Approximate reports: busiest keys and distinct counts within stated errors.
 
-The top-k estimates are never above the true count and at most 0.05 % of
-all keyed lines below it; distinct counts use HyperLogLog sketches.
+Top-k estimates are at most 0.03 % of all keyed lines off, distinct counts use
+HyperLogLog sketches, and artist totals, which weigh each row, are exact sums.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.functions.accesslog import client_ip, request_path
 from loglens.operators import sketches
 from loglens.operators.counters import kept_group
+from loglens.operators.hits import top_k
+from loglens.operators.listening import artist_totals
 from loglens.operators.traffic import accepted
 from loglens.sources import tables
 
@@ -43,6 +45,6 @@ def approx_url_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_artists(spark: SparkSession, root: str, n: int = TOP_ARTISTS_N) -> DataFrame:
-    """Estimated n artists with the highest listening totals: (artist_id, est_count, rank)."""
-    plays = tables.listens(spark, root)
-    return sketches.approx_top_k(plays, "artist_id", n, weight="weight", est_col="est_count")
+    """The n artists with the highest listening totals: (artist_id, est_count, rank)."""
+    totals = artist_totals(tables.listens(spark, root)).withColumnRenamed("count", "est_count")
+    return top_k(totals.where("est_count IS NOT NULL"), "artist_id", n, "est_count")
