@@ -5,9 +5,11 @@ each job reads them with ``readStream``, keeps progress and state in its
 checkpoint folder, and publishes after every micro-batch through
 ``foreachBatch``:
 
-- running totals (counters, hours, words, artists) use complete mode and
-  publish a full snapshot to ``<output>/epoch=<n>``; readers take the newest
-  complete snapshot, so a reader never sees a half-written result;
+- running totals (counters, windows, words, artists) use update mode and
+  publish the changed rows to ``<output>/epoch=<n>``; readers take each key's
+  newest row (``read_totals``), so a key costs a write only when it changes;
+- small results (hours, top URLs) use complete mode and publish a full
+  snapshot, of which readers take the newest (``read_snapshot``);
 - the request load uses append mode and writes each micro-batch's rows to
   its own ``epoch=<n>`` folders.
 
@@ -32,6 +34,7 @@ from loglens.functions.accesslog import (
     accepted_group,
     event_instant,
     is_access_line,
+    utc_hour,
     utc_time,
     utc_wall_clock,
 )
@@ -150,6 +153,14 @@ def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output, f"epoch={max(epochs)}"))
 
 
+def read_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """The current rows of a totals stream: for each key, the last one published."""
+    published = spark.read.parquet(output)
+    values = [c for c in published.columns if c not in (*keys, "epoch")]
+    newest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Every row an append stream has written, all epochs together."""
     return spark.read.schema(schema).parquet(output).select(
@@ -172,7 +183,7 @@ def start_counter_stream(
     """Running accepted-request totals per client ('ip') or parsed URL ('url')."""
     totals = accepted_key_stream(lines, key).groupBy(key).agg(F.count(F.lit(1)).alias("hits"))
     return _start(
-        totals, "complete", _snapshot_writer(output), checkpoint, f"{key}_counters", available_now
+        totals, "update", _snapshot_writer(output), checkpoint, f"{key}_counters", available_now
     )
 
 
@@ -198,7 +209,7 @@ def start_hourly_hits_stream(
     """
     timed = lines.select(utc_time(accepted_group("line", 4)).alias("utc"))
     totals = timed.groupBy(
-        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+        utc_hour("utc").alias("hour_utc")
     ).agg(F.count(F.lit(1)).alias("hits"))
     # Rejected lines and unreadable times form one NULL-hour group, left out
     # when publishing.
@@ -216,9 +227,10 @@ def start_windowed_url_hits_stream(
 ) -> StreamingQuery:
     """Requests per parsed URL in event-time windows, closed by a watermark.
 
-    Rows older than the watermark (the newest event time seen minus
-    ``watermark``) are dropped; a window is written once, when the watermark
-    passes its end, so its state is then released.
+    Every window is published as it stands after each micro-batch, open ones
+    included.  When the watermark (the newest event time seen before the batch
+    minus ``watermark``) passes a window's end, its state is released and
+    later rows for it are dropped.
     """
     rows = lines.select(
         event_instant(accepted_group("line", 4)).alias("event_time"),
@@ -238,7 +250,7 @@ def start_windowed_url_hits_stream(
         )
     )
     return _start(
-        counted, "append", _snapshot_writer(output), checkpoint, "windowed_url_hits", available_now
+        counted, "update", _snapshot_writer(output), checkpoint, "windowed_url_hits", available_now
     )
 
 
@@ -288,7 +300,7 @@ def start_word_count_stream(
     """Running word counts over text lines as documents arrive."""
     totals = text.word_counts(docs)
     return _start(
-        totals, "complete", _snapshot_writer(output), checkpoint, "word_counts", available_now
+        totals, "update", _snapshot_writer(output), checkpoint, "word_counts", available_now
     )
 
 
@@ -298,7 +310,7 @@ def start_artist_totals_stream(
     """Running listening totals per artist; NULL while every weight seen is NULL."""
     totals = plays.groupBy("artist_id").agg(F.sum("weight").cast("bigint").alias("count"))
     return _start(
-        totals, "complete", _snapshot_writer(output), checkpoint, "artist_totals", available_now
+        totals, "update", _snapshot_writer(output), checkpoint, "artist_totals", available_now
     )
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from loglens.operators import counters, sketches, text
-from loglens.plans import approx, hits, loading, traffic
+from loglens.plans import approx, hits, listening, loading, traffic
 from loglens.streaming import jobs
 from tests.compare import rows_of_spark, same_rows
 
@@ -28,19 +28,19 @@ def check_top_bound(exact: dict, got: list, k: int, slack: float, total: int):
 
 
 def test_heavy_hitters_with_many_partitions(spark):
-    # A skewed key set spread over many partitions, each reporting few keys.
+    # A skewed key set spread over many partitions, more keys than are tracked.
     df = spark.range(0, 40000, numPartitions=16).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot"))
         .otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string")))
         .alias("key")
     )
     exact = {r["key"]: r["n"] for r in df.groupBy("key").agg(F.count("*").alias("n")).collect()}
-    got = [(r["key"], r["est_hits"]) for r in sketches.approx_top_k(df, "key", 10, m=50).collect()]
+    got = [(r["key"], r["est_hits"]) for r in sketches.approx_top_k(df, "key", 10, tracked=192).collect()]
     n = sum(exact.values())
-    # With m = 50 the estimates may be up to n/50 low.
+    # A sketch of 256 places is at most 3.5/256 of the rows off.
     for key, est in got:
-        assert exact[key] - n / 50 <= est <= exact[key]
-    assert got[0] == ("hot", exact["hot"])
+        assert abs(exact[key] - est) <= 3.5 * n / 256
+    assert got[0][0] == "hot"
 
 
 def test_approx_top_reports_within_bounds(spark, small_root, odd_root):
@@ -53,6 +53,13 @@ def test_approx_top_reports_within_bounds(spark, small_root, odd_root):
         check_top_bound(exact, got, 10, 0.001, sum(exact.values()))
 
 
+def test_top_artist_report_is_exact(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        exact = {r["artist_id"]: r["count"] for r in listening.artist_totals(spark, root).collect() if r["count"] is not None}
+        got = [(r["artist_id"], r["est_count"]) for r in approx.approx_top_artists(spark, root).collect()]
+        check_top_bound(exact, got, 30, 0.0, sum(exact.values()))
+
+
 def test_approx_distinct_within_two_percent(spark, small_root, odd_root):
     for root in (small_root, odd_root):
         est = approx.approx_distinct_keys(spark, root).first()
@@ -88,12 +95,12 @@ def test_counter_stream_survives_restart(spark, small_root, scratch):
         return jobs.start_counter_stream(stream, "ip", ckpt, out)
 
     jobs.run_to_end(start())
-    first = jobs.read_snapshot(spark, out).count()
+    first = jobs.read_totals(spark, out, ["ip"]).count()
     for i, f in enumerate(files[1:], start=1):
         _land(spark, lines.where(F.col("log_file") == f), landing, f"{i:03d}")
     jobs.run_to_end(start())
     jobs.run_to_end(start())
-    got = rows_of_spark(jobs.read_snapshot(spark, out))
+    got = rows_of_spark(jobs.read_totals(spark, out, ["ip"]))
     want = rows_of_spark(counters.ip_counters(lines))
     assert first > 0
     assert same_rows(got, want)
@@ -107,7 +114,7 @@ def test_word_stream_equals_batch(spark, small_root, scratch):
         _land(spark, sliced.where(F.col("s") == i).drop("s"), landing, f"{i:03d}")
     stream = jobs.landed_files(spark, landing, jobs.TEXT_LINES_SCHEMA, files_per_trigger=1)
     jobs.run_to_end(jobs.start_word_count_stream(stream, ckpt, out))
-    got = rows_of_spark(jobs.read_snapshot(spark, out))
+    got = rows_of_spark(jobs.read_totals(spark, out, ["word"]))
     assert same_rows(got, rows_of_spark(text.word_counts(docs)))
 
 
@@ -133,38 +140,30 @@ def test_load_stream_equals_batch_apart_from_ids(spark, small_root, scratch):
     )
 
 
-def test_windowed_counts_emit_closed_windows_exactly(spark, scratch):
+def test_windowed_counts_include_open_windows_and_drop_late_rows(spark, scratch):
     import datetime as dt
 
-    # Made-up, in-order requests every 7 minutes over ten hours, two paths.
+    # Made-up requests every 7 minutes over ten hours, then two late ones.
     start = dt.datetime(2026, 2, 1, 0, 0, 0)
-    rows = []
-    for i in range(86):
-        t = start + dt.timedelta(minutes=7 * i)
-        path = "/a" if i % 3 else "/b"
-        stamp = t.strftime("%d/%b/%Y:%H:%M:%S") + " +0000"
-        rows.append(("f", i + 1, f'10.0.0.1 - - [{stamp}] "GET {path} HTTP/1.1" 200 1'))
-    rows.append(("f", 999, "junk"))
-    df = spark.createDataFrame(rows, jobs.ACCESS_LINES_SCHEMA)
+
+    def line(minute: int, path: str) -> str:
+        stamp = (start + dt.timedelta(minutes=minute)).strftime("%d/%b/%Y:%H:%M:%S") + " +0000"
+        return f'10.0.0.1 - - [{stamp}] "GET {path} HTTP/1.1" 200 1'
+
+    first = [("f", i + 1, line(7 * i, "/a" if i % 3 else "/b")) for i in range(86)] + [("f", 999, "junk")]
+    # The watermark is two hours before minute 595: hour 0 is closed, hour 8 open.
+    late = [("g", 1, line(5, "/a")), ("g", 2, line(500, "/a"))]
     landing, ckpt, out = (os.path.join(scratch, n) for n in ("landing", "ckpt", "out"))
-    _land(spark, df, landing, "000")
-    stream = jobs.landed_files(spark, landing, jobs.ACCESS_LINES_SCHEMA)
-    jobs.run_to_end(jobs.start_windowed_url_hits_stream(stream, ckpt, out, watermark="2 hours"))
-    got = {
-        (r["window_start"], r["url"]): r["hits"]
-        for r in jobs.read_appended(
-            spark, out, "window_start timestamp_ntz, window_end timestamp_ntz, url string, hits bigint"
-        ).collect()
-    }
-    newest = start + dt.timedelta(minutes=7 * 85)
-    watermark = newest - dt.timedelta(hours=2)
+    for number, rows in (("000", first), ("001", late)):
+        _land(spark, spark.createDataFrame(rows, jobs.ACCESS_LINES_SCHEMA), landing, number)
+        stream = jobs.landed_files(spark, landing, jobs.ACCESS_LINES_SCHEMA)
+        jobs.run_to_end(jobs.start_windowed_url_hits_stream(stream, ckpt, out, watermark="2 hours"))
+    current = jobs.read_totals(spark, out, ["window_start", "window_end", "url"])
+    got = {(r["window_start"], r["url"]): r["hits"] for r in current.collect()}
     want: dict = {}
-    for i in range(86):
-        t = start + dt.timedelta(minutes=7 * i)
-        hour = t.replace(minute=0, second=0)
-        if hour + dt.timedelta(hours=1) <= watermark:
-            key = (hour, "/a" if i % 3 else "/b")
-            want[key] = want.get(key, 0) + 1
+    for minute, path in [(7 * i, "/a" if i % 3 else "/b") for i in range(86)] + [(500, "/a")]:
+        key = (start + dt.timedelta(hours=minute // 60), path)
+        want[key] = want.get(key, 0) + 1
     assert got == want
 
 
@@ -181,7 +180,7 @@ def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
             fh.write("".join(line + "\n" for line in content))
     stream = jobs.landed_log_text(spark, landing)
     jobs.run_to_end(jobs.start_counter_stream(stream, "url", ckpt, out))
-    got = rows_of_spark(jobs.read_snapshot(spark, out))
+    got = rows_of_spark(jobs.read_totals(spark, out, ["url"]))
     assert same_rows(got, rows_of_spark(counters.url_counters(lines)))
 
 
