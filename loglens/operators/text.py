@@ -53,3 +53,26 @@ def char_ngram_counts(lines: DataFrame, n: int, line: str = "line") -> DataFrame
         .groupBy("ngram")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def word_weights(lines: DataFrame, document: str, line: str = "line") -> DataFrame:
+    """How characteristic each word is of each document: (document, word, count, documents, weight).
+
+    ``documents`` is the number of documents with the word, and ``weight`` is
+    count x ln(all documents / documents), 0 for a word that all hold.
+    Documents without words count among all.
+    """
+    found = (
+        lines.select(document, F.explode(words(line)).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy(document, "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    total = lines.agg(F.count_distinct(document).alias("total"))
+    weight = F.col("count") * F.ln(F.col("total") / F.col("documents"))
+    return (
+        found.join(spread, "word")
+        .join(F.broadcast(total))
+        .select(document, "word", "count", "documents", weight.alias("weight"))
+    )

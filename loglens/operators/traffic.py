@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import accepted_group, utc_time
+from loglens.functions.accesslog import accepted_group, utc_hour, utc_time
 from loglens.operators.counters import kept_group
 
 
@@ -65,7 +65,7 @@ def hourly_hits(lines: DataFrame) -> DataFrame:
     """
     rows = with_utc_time(accepted(lines, time=4, status=8))
     per_hour = rows.groupBy(
-        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+        utc_hour("utc").alias("hour_utc")
     ).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("status").cast("int").between(500, 599)).cast("bigint").alias("errors"),
@@ -85,7 +85,7 @@ def hourly_status_mix(lines: DataFrame) -> DataFrame:
     )
     cls = F.floor(F.col("status") / 100)
     per_hour = rows.groupBy(
-        F.date_trunc("hour", "utc").cast("timestamp_ntz").alias("hour_utc")
+        utc_hour("utc").alias("hour_utc")
     ).agg(
         F.count(F.lit(1)).alias("hits"),
         *[F.count_if(cls == c).cast("bigint").alias(f"s{c}xx") for c in (2, 3, 4, 5)],
@@ -164,3 +164,54 @@ def top_url_per_client(lines: DataFrame) -> DataFrame:
         (-F.col("best.neg")).alias("hits"),
         "total",
     )
+
+
+def client_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each client's runs of requests with gaps under ``gap_minutes``: (ip, first_utc, last_utc, hits).
+
+    Requests of one second count as one row, and each client's days are cut
+    into runs on their own; only those runs, a few per day, are then joined
+    over midnight.  So a client with a third of all requests is not one task's
+    work.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    seconds = (
+        with_utc_time(accepted(lines, ip=1, time=4))
+        .groupBy("ip", "utc")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(readable_group("utc"))
+        .select("ip", F.to_date("utc").alias("day"), F.col("utc").alias("first_utc"), F.col("utc").alias("last_utc"), "hits")
+    )
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("first_utc")
+        apart = F.col("first_utc") - F.lag("last_utc").over(order) >= gap
+        return (
+            rows.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("opens").over(order))
+            .groupBy(*keys, "run")
+            .agg(
+                F.min("first_utc").alias("first_utc"),
+                F.max("last_utc").alias("last_utc"),
+                F.sum("hits").alias("hits"),
+            )
+            .drop("run")
+        )
+
+    return joined(joined(seconds, "ip", "day"), "ip").select("ip", "first_utc", "last_utc", "hits")
+
+
+def returning_clients(lines: DataFrame) -> DataFrame:
+    """Clients first seen on a day that are back some days later: (first_day, days_later, clients)."""
+    days = (
+        with_utc_time(accepted(lines, ip=1, time=4))
+        .groupBy("ip", F.to_date("utc").alias("day"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(readable_group("day"))
+    )
+    first = F.min("day").over(Window.partitionBy("ip"))
+    return (
+        days.select(first.alias("first_day"), "day")
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("clients"))
+    )

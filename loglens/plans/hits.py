@@ -28,9 +28,9 @@ TOP_K = 10
 def _publish(result: DataFrame, job: str, key: str, count_col: str = "hits") -> DataFrame:
     """Write a one-row ``result`` as a text report in a new folder and return it.
 
-    The result is at most one row from a top-1 or single-key count, so
-    computing it again for the caller is cheap and keeps nothing cached.
+    The row is fetched once; writing and returning it does not read the log again.
     """
+    result = result.sparkSession.createDataFrame(result.collect(), result.schema)
     write_counts(result, new_output_folder(result.sparkSession, job), key, count_col)
     return result
 

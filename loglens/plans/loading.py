@@ -132,6 +132,11 @@ def incremental_load_access_log(
 
     Batch 1 holds the files that arrived before ``cutoff``, batch 2 the rest.
     """
+    return store.read_increment_report(spark, _load_in_batches(spark, root, cutoff))
+
+
+def _load_in_batches(spark: SparkSession, root: str, cutoff: dt.datetime) -> str:
+    """Load the log into a new incremental store, split at ``cutoff``; its folder."""
     folder = new_output_folder(spark, "incremental_store")
     lines = tables.access_lines(spark, root)
     files = tables.log_files(spark, root)
@@ -140,7 +145,19 @@ def incremental_load_access_log(
     cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     store.load_increment(spark, lines, files.where(F.col("arrived_at") < cut), folder, 1)
     store.load_increment(spark, lines, files.where(~(F.col("arrived_at") < cut)), folder, 2)
-    return store.read_increment_report(spark, folder)
+    return folder
+
+
+def incremental_counters_from_store(
+    spark: SparkSession, root: str, cutoff: dt.datetime = INCREMENT_CUTOFF
+) -> DataFrame:
+    """Both counter tables as they stood after each arrival batch: (batch, counter, item, hits).
+
+    Loads the log in two batches into a new store and reads the counter
+    version that each batch left, so they can be held against one full load.
+    """
+    folder = _load_in_batches(spark, root, cutoff)
+    return store.read_increment_counter_versions(spark, folder)
 
 
 def load_report_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +199,9 @@ def load_without_redelivered_copies(spark: SparkSession, root: str) -> DataFrame
     from loglens.operators import deliveries
 
     lines, files = tables.access_lines(spark, root), tables.log_files(spark, root)
-    copies = deliveries.redelivered_copies(lines, files).select("log_file")
+    listed = new_output_folder(spark, "redelivered_copies")
+    deliveries.redelivered_copies(lines, files).select("log_file").write.parquet(listed)
+    copies = spark.read.schema("log_file string").parquet(listed)
     kept_files = files.join(copies, "log_file", "left_anti")
     kept_lines = lines.join(copies, "log_file", "left_anti")
     folder = job_folder(spark, "store-without-copies", source_key(root))
@@ -296,3 +315,15 @@ SELECT count(*) FILTER (WHERE {ACCEPTED}) AS inserted,
        count(*) FILTER (WHERE NOT {ACCEPTED}) AS rejected,
        (SELECT count(*) FROM copies) AS skipped_files
 FROM kept"""
+
+_BATCHED_KEYS = f"""
+SELECT f.arrived_at < TIMESTAMP '{INCREMENT_CUTOFF}' AS early, {clf_group(1)} AS ip, {clf_group(6)} AS url
+FROM access_lines LEFT JOIN log_files AS f USING (log_file) WHERE {ACCEPTED}"""
+
+INCREMENTAL_COUNTERS_FROM_STORE_SQL = f"""
+WITH k AS ({_BATCHED_KEYS}),
+     i AS (SELECT early, 'ip' AS counter, ip AS item FROM k
+           UNION ALL SELECT early, 'url', url FROM k)
+SELECT 1 AS batch, counter, item, count(*) AS hits FROM i WHERE early GROUP BY ALL
+UNION ALL
+SELECT 2, counter, item, count(*) FROM i GROUP BY ALL"""

@@ -37,6 +37,11 @@ def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS_K) -> DataFrame
     return hits.top_k(text.word_counts(tables.text_lines(spark, root)), "word", k, "count")
 
 
+def document_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How characteristic each word is of each text document, as a keyword index."""
+    return text.word_weights(tables.text_lines(spark, root), "text_file")
+
+
 # ------------------------------------------------------------ result SQL
 # What each job returns, in SQL over a view ``text_lines``.
 
@@ -54,3 +59,11 @@ GROUP BY 1"""
 TOP_WORDS_SQL = f"""
 SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank
 FROM ({WORD_FREQUENCIES_SQL}) ORDER BY rank LIMIT {TOP_WORDS_K}"""
+
+DOCUMENT_WORD_WEIGHTS_SQL = r"""
+WITH w AS (SELECT text_file, unnest(string_split_regex(line, '[ \t\n\r\f]+')) AS word FROM text_lines),
+     c AS (SELECT text_file, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+     d AS (SELECT word, count(*) AS documents FROM c GROUP BY word)
+SELECT text_file, word, count, documents,
+       count * ln((SELECT count(DISTINCT text_file) FROM text_lines) / documents) AS weight
+FROM c JOIN d USING (word)"""

@@ -51,6 +51,16 @@ def client_url_hits(spark: SparkSession, root: str) -> DataFrame:
     return traffic.client_url_hits(tables.raw_lines(spark, root))
 
 
+def client_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's sessions, runs of requests with gaps under 30 minutes."""
+    return traffic.client_sessions(tables.raw_lines(spark, root))
+
+
+def returning_clients(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients first seen on each day are back on each later day."""
+    return traffic.returning_clients(tables.raw_lines(spark, root))
+
+
 # ------------------------------------------------------------ result SQL
 # What each report returns, in SQL over a view ``access_lines``.
 
@@ -106,3 +116,16 @@ SELECT date_trunc('hour', utc) AS hour_utc, count(*) AS hits,
        count(*) FILTER (WHERE status // 100 = 5) AS s5xx,
        count(*) FILTER (WHERE status // 100 NOT BETWEEN 2 AND 5) AS other
 FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL GROUP BY 1"""
+
+CLIENT_SESSIONS_SQL = f"""
+WITH t AS (SELECT ip, utc FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL),
+     o AS (SELECT *, CASE WHEN utc - lag(utc) OVER (PARTITION BY ip ORDER BY utc)
+                       < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM t),
+     r AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY utc) AS run FROM o)
+SELECT ip, min(utc) AS first_utc, max(utc) AS last_utc, count(*) AS hits FROM r GROUP BY ip, run"""
+
+RETURNING_CLIENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ip, CAST(utc AS DATE) AS day FROM ({_TIMED_ROWS}) WHERE utc IS NOT NULL),
+     f AS (SELECT ip, min(day) AS first_day FROM d GROUP BY ip)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients
+FROM d JOIN f USING (ip) GROUP BY 1, 2"""
