@@ -37,6 +37,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
+CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
 #: Elements that never hold main text, and one that does only inside the main element.
@@ -62,10 +63,12 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     return not names.isdisjoint(ASIDE_WORDS) or not in_main and not names.isdisjoint(HEADER_WORDS)
 
 
-def lines_of(html: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order as (text, in the main element, weighs nothing)."""
-    lines: list[tuple[str, bool, bool]] = []
+def lines_of(html: str) -> list[tuple[str, bool, bool, int]]:
+    """The page's blocks in order as (text, in the main element, weighs nothing, container)."""
+    lines: list[tuple[str, bool, bool, int]] = []
     parts: list[str] = []
+    containers = [0]
+    opened = 0
     at = main_depth = aside_depth = 0
     aside_tag = ""
 
@@ -73,7 +76,7 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, main_depth > 0, aside_depth > 0))
+            lines.append((text, main_depth > 0, aside_depth > 0, containers[-1]))
 
     for tag in MARKUP.finditer(html):
         parts.append(html[at : tag.start()])
@@ -98,12 +101,19 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
                 aside_depth = 0
             if aside_depth or closing:
                 continue
+        if name in CONTAINERS and closing:
+            # The page itself is never closed.
+            del containers[max(1, len(containers) - 1) :]
         if name in MAIN:
             main_depth = max(0, main_depth + (-1 if closing else 1))
         elif not closing and not tag[4].endswith("/") and _is_aside(name, tag[4], main_depth > 0):
             if name in INLINE:
                 end_line()
             aside_depth, aside_tag = 1, name
+            continue
+        if name in CONTAINERS and not closing:
+            opened += 1
+            containers.append(opened)
     parts.append(html[at:])
     end_line()
     return lines
@@ -112,17 +122,20 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page; empty for null, empty and text-free pages."""
     lines = lines_of(html or "")
-    has_main = any(main and not aside for _, main, aside in lines)
+    has_main = any(main and not aside for _, main, aside, _ in lines)
     # Lines that weigh nothing open a gap as wide as the window.
     weights: list[int] = []
     places: list[int] = []
-    for text, main, aside in lines:
+    kept: list[str] = []
+    homes: list[int] = []
+    for text, main, aside, container in lines:
         if aside or has_main and not main:
             weights += [0] * WINDOW
         else:
             places.append(len(weights))
             weights.append(len(text))
-    kept = [text for text, main, aside in lines if not (aside or has_main and not main)]
+            kept.append(text)
+            homes.append(container)
     if not kept:
         return ""
     sums = np.convolve(weights, np.ones(WINDOW, dtype=np.int64))
@@ -131,6 +144,9 @@ def main_text(html: str | None) -> str:
     passage = np.searchsorted(surges, places, side="right") - 1
     sizes = np.bincount(passage, weights=[len(text) for text in kept], minlength=len(dives))
     chosen = np.full(len(sizes), True) if has_main else sizes >= MIN_SHARE * sizes.max()
+    # What lies in the same container as the largest passage goes on with it.
+    near = {home for home, at in zip(homes, passage, strict=True) if at == sizes.argmax()}
+    chosen[[at for home, at in zip(homes, passage, strict=True) if home in near]] = True
     return " ".join(text for text, at in zip(kept, passage.tolist(), strict=True) if chosen[at])
 
 

@@ -32,6 +32,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 MAX_LABELLED = 20_000
 TREES = 200
 TREE_ROWS = 256
+#: Badly labelled rows that trees see, as a share of the good ones.
+BAD_SHARE = 0.05
 #: Share of well-labelled documents that the cut may reject, at most.
 MAX_GOOD_REJECTED = 0.002
 
@@ -176,7 +178,10 @@ class QualityModel:
         if not good.any() or good.all():
             return None
         rows = features(stats)
-        forest = IsolationForest.fit(rows, separation(rows, good))
+        # Only what is rare stands alone, so few of the bad rows shape the trees.
+        bad = np.flatnonzero(~good)
+        few = np.random.default_rng(7).permutation(bad)[: max(1, int(BAD_SHARE * good.sum()))]
+        forest = IsolationForest.fit(np.concatenate([rows[good], rows[few]]), separation(rows, good))
         scores = forest.score(rows)
         cuts = np.unique(scores)
         kept_good = np.searchsorted(np.sort(scores[good]), cuts, side="right") / good.sum()
