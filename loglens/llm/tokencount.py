@@ -30,8 +30,10 @@ from loglens.llm.common import add_columns
 SPACE = "▁"
 #: Characters of a text summarized at a time.
 CHUNK = 1 << 20
-#: Words, transitions and pairs of tokens that one worker remembers, each.
-MAX_REMEMBERED = 300_000
+#: Words in each of two generations, and transitions and pairs of tokens, that
+#: one worker remembers.
+MAX_WORDS = 400_000
+MAX_TRANSITIONS = 300_000
 #: The score of what is no piece.
 NEVER = float("-inf")
 
@@ -127,15 +129,15 @@ class TokenCounter(dict):
         return total
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_REMEMBERED:
+        if len(self) >= MAX_WORDS:
             # Words in use come back from the older half; the rest go next time.
             self.older = dict(self)
             self.clear()
         if word in self.older:
             return self.setdefault(word, self.older[word])
-        if len(self.agreed) >= MAX_REMEMBERED:
+        if len(self.agreed) >= MAX_TRANSITIONS:
             self.agreed.clear()
-        if self.transitions >= MAX_REMEMBERED:
+        if self.transitions >= MAX_TRANSITIONS:
             self.start.next.clear()
             self.states = {("", self.start.ends): self.start}
             self.transitions = 0
