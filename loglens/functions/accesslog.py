@@ -64,7 +64,13 @@ def request_fields(line: str | Column = "line") -> list[Column]:
     ``protocol`` is '' when the request has none; ``time`` stays text.
     Only meaningful on lines for which :func:`is_access_line` holds.
     """
-    g = {name: clf_group(line, i + 1) for i, name in enumerate(patterns.CLF_FIELDS)}
+    # One match gives all fields, a line each.  The time may hold a line break
+    # but no "]", so it comes last and ends at the first break followed by one.
+    order = [1, 2, 3, 5, 6, 7, 8, 9, 4]
+    listed = "\n".join(f"${group}" for group in order) + "\n]"
+    found = F.split(F.regexp_replace(_col(line), patterns.CLF, listed), "\n", len(order))
+    g = {patterns.CLF_FIELDS[group - 1]: found[at] for at, group in enumerate(order)}
+    g["time"] = F.substring_index(g["time"], "\n]", 1)
     return [
         g["ip"].alias("ip"),
         _dash_is_null(g["identity"]).alias("identity"),

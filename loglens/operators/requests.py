@@ -7,12 +7,16 @@ numbering in file order is the only step that moves data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.accesslog import is_access_line, request_fields
-from loglens.operators.guards import broadcast_if_small
-from loglens.operators.numbering import number_rows
+from loglens.session import stored
+
+#: Line numbers of a file that are counted together.
+BLOCK_LINES = 10_000
+#: Lines that one task numbers and parses, about 300 MB of log.
+LINES_PER_TASK = 2_000_000
 
 REQUEST_COLUMNS = [
     "id",
@@ -51,44 +55,68 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     return lines.where(is_access_line("line")).select(*keep, *request_fields("line"))
 
 
-def with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each line's file ``arrived_at`` from the log file list.
+def _block_starts(accepted: DataFrame, files: DataFrame | None) -> DataFrame:
+    """How many accepted lines come before each block of a file: (log_file, __block, __n, __before).
 
-    The file list has one row per file; it is broadcast when its size allows.
-    A line whose file is not listed keeps a NULL arrival and sorts last.
+    Files follow each other by arrival, then name; one that is not listed in
+    ``files`` comes last.  The only global order is over one row per file.
     """
-    arrivals = files.select("log_file", "arrived_at")
-    return lines.join(broadcast_if_small(arrivals, "log files"), "log_file", "left")
-
-
-def file_order():
-    """The order of rows in the log: arrival of the file, file name, line number."""
-    return [
-        F.col("arrived_at").asc_nulls_last(),
-        F.col("log_file").asc(),
-        F.col("line_no").asc(),
-    ]
-
-
-def assign_request_ids(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Number rows start, start+1, ... in file order, without gaps.
-
-    ``rows`` needs ``arrived_at``, ``log_file`` and ``line_no``.  Identical
-    rows take adjacent ids.
+    blocks = accepted.groupBy("log_file", "__block").agg(F.count(F.lit(1)).alias("__n"))
+    per_file = blocks.groupBy("log_file").agg(F.sum("__n").alias("__rows"))
+    order = [F.col("log_file")]
+    if files is not None:
+        per_file = per_file.join(files.select("log_file", "arrived_at"), "log_file", "left")
+        order = [F.col("arrived_at").asc_nulls_last(), *order]
+    earlier_files = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = (
+        Window.partitionBy("log_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = per_file.select(
+        "log_file", F.coalesce(F.sum("__rows").over(earlier_files), F.lit(0)).alias("__file_start")
+    )
+    in_file = F.coalesce(F.sum("__n").over(earlier_blocks), F.lit(0))
+    return (
+        blocks.withColumn("__in_file", in_file)
+        .join(starts, "log_file")
+        .select("log_file", "__block", "__n", (F.col("__file_start") + F.col("__in_file")).alias("__before"))
+    )
+
+
+def number_lines(accepted: DataFrame, files: DataFrame | None, start: int = 1) -> DataFrame:
+    """Add ``id``: start, start+1, ... in file order, without gaps.
+
+    Lines are counted per block of ``BLOCK_LINES`` line numbers, so a file of
+    any size spreads over many tasks.  The counts, one small row per block,
+    say where each block begins; a line's id is that plus its place in its
+    block.  The same input always gives the same ids, so nothing of the log
+    itself is stored on the way and a lost executor renumbers nothing.  Each
+    task gets a run of blocks that follow each other, and the number of tasks
+    grows with the log.  Copies of a line take adjacent ids.
     """
-    return number_rows(rows, file_order(), id_col="id", start=start)
-
-
-def parsed_requests(lines: DataFrame, files: DataFrame, start: int = 1) -> DataFrame:
+    spark = accepted.sparkSession
+    blocked = accepted.withColumn("__block", F.floor(F.col("line_no") / BLOCK_LINES))
+    starts = stored(_block_starts(blocked, files), "request_blocks")
+    total = starts.agg(F.sum("__n")).first()[0] or 1
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // LINES_PER_TASK))
+    task = F.floor(F.col("__before") * tasks / total).cast("int")
+    place = F.row_number().over(Window.partitionBy("__task", "__before").orderBy("line_no", "line"))
+    return (
+        blocked.join(starts, ["log_file", "__block"])
+        .withColumn("__task", task)
+        .repartitionById(tasks, "__task")
+        .withColumn("id", F.lit(start - 1).cast("bigint") + F.col("__before") + place)
+        .drop("__block", "__n", "__before", "__task")
+    )
+
+
+def parsed_requests(lines: DataFrame, files: DataFrame | None = None, start: int = 1) -> DataFrame:
     """The request table: accepted lines, typed and numbered in file order.
 
-    Accepted raw lines are numbered first and parsed afterwards: the sort
-    keys need no parsing, so the passes that numbering makes over its input
-    (sampling the range bounds, materializing) cost one format check per
-    line, and the nine-field parse runs once, on the numbered rows.
+    ``files`` lists (log_file, arrived_at), once per file; without it files
+    follow each other by name.  Lines are numbered before they are parsed, so
+    the nine-field parse runs once per line.
     """
-    accepted = with_arrival(lines, files).where(is_access_line("line"))
-    numbered = assign_request_ids(accepted, start=start)
+    numbered = number_lines(lines.where(is_access_line("line")), files, start)
     return numbered.select("id", "log_file", "line_no", *request_fields("line"))
 
 

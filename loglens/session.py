@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -60,6 +60,18 @@ def new_output_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
+
+    What follows neither repeats the work nor depends on the executors that
+    did it.  The table's true size is then known, so Spark itself decides by
+    bytes whether a join may broadcast it.
+    """
+    path = new_output_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_key(table_root: str) -> str:
     """A short stable name for a table folder, used to key derived stores."""
     return hashlib.sha1(table_root.rstrip("/").encode("utf-8")).hexdigest()[:16]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.operators.guards import broadcast_if_small
+from loglens.session import stored
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def with_line_positions(raw: DataFrame, path: str = "path", block: str = "block"
         "__first",
         F.coalesce(F.sum("__n").over(per_file), F.lit(0)).alias("__before"),
     )
-    joined = tagged.join(broadcast_if_small(offsets, "split offsets"), [path, block])
+    joined = tagged.join(stored(offsets, "split_offsets"), [path, block])
     return joined.withColumn(
         "line_no", F.col("__before") + F.col("__pos") - F.col("__first") + 1
     ).drop("__pos", "__first", "__before")

@@ -26,48 +26,38 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.accesslog import (
     accepted_group,
     event_instant,
-    is_access_line,
     utc_hour,
     utc_time,
     utc_wall_clock,
 )
 from loglens.operators import hits, text
-from loglens.operators.requests import REQUEST_COLUMNS, parse_access_log
+from loglens.operators.requests import parsed_requests, rejected_lines
 from loglens.sources.files import relative_path, with_line_positions
 
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "text_file string, line_no bigint, line string"
 LISTENS_SCHEMA = "user_id bigint, artist_id bigint, weight bigint"
 
-# Ids of streamed requests pack (epoch, input partition, row in partition)
-# into 20 + 17 + 26 bits: unique and positive without reading earlier
-# batches or shuffling.  A value out of range fails the batch loudly.
-EPOCH_BITS, PARTITION_BITS, ROW_BITS = 20, 17, 26
-
-
-def stream_request_ids(epoch: int) -> Column:
-    """Unique positive ids for one micro-batch's rows, from their scan position."""
-    if epoch >= (1 << EPOCH_BITS) - 1:
-        raise ValueError("too many micro-batches for the id layout")
-    position = F.monotonically_increasing_id()
-    partition = F.shiftright(position, 33)
-    row = position.bitwiseAND(F.lit((1 << 33) - 1))
-    packed = (
-        F.lit((epoch + 1) << (PARTITION_BITS + ROW_BITS))
-        + F.shiftleft(partition, ROW_BITS)
-        + row
-    )
-    fits = (partition < F.lit(1 << PARTITION_BITS)) & (row < F.lit(1 << ROW_BITS))
-    return F.when(fits, packed).otherwise(
-        F.raise_error(F.lit("micro-batch too large for the request id layout"))
-    ).cast("bigint")
+
+def last_request_id(spark: SparkSession, requests_out: str, epoch: int) -> int:
+    """The largest id written before micro-batch ``epoch``; 0 if there is none.
+
+    Ids grow with the epoch, so the newest earlier one that holds any row has
+    it, and reading it takes only Parquet statistics.
+    """
+    for earlier in range(epoch - 1, -1, -1):
+        rows = spark.read.schema("id bigint").parquet(os.path.join(requests_out, f"epoch={earlier}"))
+        largest = rows.agg(F.max("id")).first()[0]
+        if largest is not None:
+            return largest
+    return 0
 
 
 def landed_files(
@@ -268,9 +258,9 @@ def start_load_stream(
 
     ``lines`` has (log_file, line_no, line), or comes from
     :func:`landed_log_text`, whose line numbers are recovered per micro-batch.
-    Each micro-batch gives its accepted rows ids from
-    :func:`stream_request_ids` and writes them to ``requests_out/epoch=<n>``,
-    and its rejected rows to ``quarantine_out/epoch=<n>``.  A replayed
+    Each micro-batch numbers its accepted rows on from the last id of the one
+    before and writes them to ``requests_out/epoch=<n>``, and its rejected
+    rows to ``quarantine_out/epoch=<n>``.  A replayed
     micro-batch rewrites both folders, so every row is written exactly once.
     """
 
@@ -279,14 +269,13 @@ def start_load_stream(
             # Raw text files: a micro-batch holds whole files, so positions
             # within each file can be recovered from its splits.
             batch = with_line_positions(batch).drop("path", "block")
-        flagged = batch.withColumn("accepted", is_access_line("line"))
-        parsed = parse_access_log(flagged.where("accepted").drop("accepted"))
-        parsed.withColumn("id", stream_request_ids(epoch)).select(*REQUEST_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(requests_out, f"epoch={epoch}"))
-        flagged.where(~F.col("accepted")).select("log_file", "line_no", "line").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(quarantine_out, f"epoch={epoch}"))
+        start = last_request_id(batch.sparkSession, requests_out, epoch) + 1
+        parsed_requests(batch, start=start).write.mode("overwrite").parquet(
+            os.path.join(requests_out, f"epoch={epoch}")
+        )
+        rejected_lines(batch).write.mode("overwrite").parquet(
+            os.path.join(quarantine_out, f"epoch={epoch}")
+        )
 
     return _start(lines, "append", write_batch, checkpoint, "load_access_log", available_now)
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from loglens.operators import requests
 from loglens.operators.listening import read_listens_tsv
 from loglens.operators.numbering import number_rows
 from loglens.sources.files import read_log_folder, write_counts
@@ -33,6 +34,26 @@ def test_numbering_start_and_partition_count_do_not_matter(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_requests_are_numbered_in_file_order_across_blocks(spark, monkeypatch):
+    # Made-up lines: one large file, copies of a line, a rejected line and an unlisted file.
+    monkeypatch.setattr(requests, "BLOCK_LINES", 7)
+    text = '10.0.0.1 - - [01/Feb/2026:00:00:00 +0000] "GET /{} HTTP/1.1" 200 1'
+    rows = [("b", n, text.format(n)) for n in range(1, 101)] + [("b", 50, text.format(50))] * 2
+    rows += [("b", 101, "not a request"), ("a", 1, text.format("a")), ("unlisted", 1, text.format("u"))]
+    lines = spark.createDataFrame(rows, "log_file string, line_no bigint, line string").repartition(5)
+    files = spark.createDataFrame([("b", 1), ("a", 2)], "log_file string, arrived_at int")
+    found = requests.parsed_requests(lines, files, start=11)
+    got = [(r["id"], r["log_file"], r["line_no"]) for r in found.orderBy("id").collect()]
+    order = [("b", n) for n in range(1, 101) for _ in range(3 if n == 50 else 1)] + [("a", 1), ("unlisted", 1)]
+    assert got == [(at, *row) for at, row in enumerate(order, start=11)]
+    # Every task holds one run of ids, so stored files can be skipped by id.
+    runs = found.groupBy(F.spark_partition_id()).agg(F.max("id") - F.min("id") + 1, F.count("*")).collect()
+    assert len(runs) > 1 and all(span == count for _, span, count in runs)
+    unnumbered = requests.parse_access_log(lines)
+    assert unnumbered.exceptAll(found.select(unnumbered.columns)).count() == 0
+    assert requests.parsed_requests(lines.limit(0), files).count() == 0
+
+
 def test_log_folder_positions_round_trip(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(os.path.join(folder, "srv-a"))
