@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.session import new_output_folder
 from loglens.sources.tables import read_table
 
 
@@ -29,18 +28,6 @@ def add_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.drop(*clashing).withColumns(columns) if clashing else df.withColumns(columns)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    This cuts the lineage: what follows neither repeats the work nor depends
-    on the executors that did it.  Unlike an RDD checkpoint the table is
-    columnar and has a known size, from which Spark picks its join strategy.
-    """
-    path = new_output_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus: (doc_id, text) of every row."""
     return read_table(spark, root, "documents").select("doc_id", "text")

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import pick, stored
+from loglens.llm.common import pick
+from loglens.session import stored
 
 #: In the order in which spans are listed.  Repetitions are possessive, and no
 #: match is tried inside a run of characters that has failed, so that a very

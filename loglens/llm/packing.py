@@ -26,8 +26,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import pick, stored
+from loglens.llm.common import pick
 from loglens.llm.wordtokens import word_tokenizer
+from loglens.session import stored
 
 SEQUENCE = 2048
 END_OF_TEXT = 0

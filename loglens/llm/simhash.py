@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import pick, stored
+from loglens.llm.common import pick
 from loglens.llm.components import stars
+from loglens.session import stored
 
 HASH_SEED = 42
 #: Shingles hashed and counted at a time, which bounds memory for very long texts.

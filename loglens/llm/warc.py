@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import pick, stored
+from loglens.llm.common import pick
+from loglens.session import stored
 
 #: Smaller payloads are stored again instead of being referred to.
 MIN_SHARED_BYTES = 100
