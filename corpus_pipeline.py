@@ -16,6 +16,15 @@ from loglens.session import stored
 from loglens.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``__row`` that tells repeated doc_ids apart.
+
+    The numbers are written with the rows: a second scan may be split
+    differently, and would then number them differently.
+    """
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     model = quality_rules.fit_model(docs, read_table(spark, folder, "labels"))
@@ -24,8 +33,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least doc_id of every group of near duplicates."""
-    # A row's place in the stored table tells repeated doc_ids apart.
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     keyed = rows.select(F.struct("doc_id", "__row").alias("key"), "text")
     groups = simhash.near_duplicates(keyed, id_col="key", shingle=3, max_bits=2)
     first = groups.where("key = component_id").select("key.__row")
@@ -40,7 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal identifiers by their kind, and bring n_chars up to date."""
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     found = identifiers.find_identifiers(rows, id_col="__row").where(F.size("spans") > 0)
     joined = rows.join(stored(found, "identifier_spans"), "__row", "left")
     text = F.when(F.col("spans").isNotNull(), identifiers.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))

@@ -284,3 +284,27 @@ def test_pipeline_applies_every_stage(spark, small_root):
     assert len({re.sub(r"\s+", " ", text) for text in texts}) == len(texts)
     packed = corpus_pipeline.run(spark, small_root)
     assert packed.select("doc_id").distinct().count() == len(texts)
+
+
+def test_pipeline_rows_keep_their_numbers_when_scans_are_split_anew(spark, scratch):
+    import corpus_pipeline
+
+    # Made-up texts: every third holds an invented address, and every text stands twice.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(40)) + f" u{n}@mail.example" * (n % 3 == 0) for n in range(60)]
+    rows = [(at, text) for at, text in enumerate(texts + texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(12, "doc_id").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    try:
+        spark.conf.set(split, "1g")
+        redacted = corpus_pipeline.redact_identifiers(spark, docs, scratch)
+        single = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+        spark.conf.set(split, "1k")
+        masked = {r["doc_id"]: r["text"] for r in redacted.collect()}
+        kept = sorted(r["doc_id"] for r in single.collect())
+    finally:
+        spark.conf.set(split, before)
+    assert masked == {at: re.sub(r"\S+@\S+", "[email]", text) for at, text in rows}
+    assert kept == list(range(60))
