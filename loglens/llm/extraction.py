@@ -1,7 +1,8 @@
 """Extract a page's main text from the distribution of text over its blocks.
 
 Markup is stripped into one line per block.  Lines of navigation, notices and
-the like weigh nothing.  Summed over a sliding window of lines, the weights
+the like weigh nothing, unless their mark is but a class word and they hold most
+of the page's running text.  Summed over a sliding window of lines, the weights
 surge where running text begins and dive to nothing where it ends; the text
 between such points is a passage.  The page's main text is its largest passage
 and those that belong with it.
@@ -11,7 +12,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,11 @@ from loglens.llm.common import add_columns
 
 #: Lines summed at a time.
 WINDOW = 3
+#: Running text weighs so much.
+RUNNING = 150
+LINK_WEIGHT = 0.2
+#: Of text in an article, or in the main element of a page without articles, and of first-level headings.
+MAIN_WEIGHT = 8
 #: A passage outside the main element belongs to the text from this share of the largest on.
 MIN_SHARE = 0.25
 
@@ -40,7 +48,7 @@ INLINE = frozenset(
 CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
-#: Elements that never hold main text, and one that does only inside the main element.
+#: Elements that hold no main text, and one that does only inside the main element.
 ASIDE = frozenset("head nav footer aside form dialog menu".split())
 HEADER = "header"
 #: Words of a class, id or role that mark an element as no main text.
@@ -63,79 +71,157 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     return not names.isdisjoint(ASIDE_WORDS) or not in_main and not names.isdisjoint(HEADER_WORDS)
 
 
-def lines_of(html: str) -> list[tuple[str, bool, bool, int]]:
-    """The page's blocks in order as (text, in the main element, weighs nothing, container)."""
-    lines: list[tuple[str, bool, bool, int]] = []
+class Line(NamedTuple):
+    text: str
+    #: The share of the text outside links.
+    plain: float
+    heading: bool
+    #: The innermost main element (0: none) and its tag, the innermost container and mark.
+    main: int
+    main_tag: str
+    container: int
+    mark: int
+
+
+class Mark(NamedTuple):
+    """An element marked as no main text; the first of a page stands for none."""
+
+    parent: int
+    #: Whether the mark may be wrong about an element that holds the page's text.
+    weak: bool
+
+
+@dataclass
+class _Open:
+    """A marked element not yet closed, with what was open around it."""
+
+    tag: str
+    number: int
+    weak: bool
+    containers: int
+    mains: int
+    depth: int = 1
+
+
+def lines_of(html: str) -> tuple[list[Line], list[Mark]]:
+    """The page's blocks in order, and its marked elements."""
+    lines: list[Line] = []
+    marks = [Mark(0, False)]
     parts: list[str] = []
     containers = [0]
-    opened = 0
-    at = main_depth = aside_depth = 0
-    aside_tag = ""
+    mains = [(0, "")]
+    asides: list[_Open] = []
+    opened = at = linked = 0
+    in_link = heading = False
 
     def end_line() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
+        nonlocal linked
+        raw = "".join(parts)
+        text = " ".join(unescape(raw).split())
         if text:
-            lines.append((text, main_depth > 0, aside_depth > 0, containers[-1]))
+            mark = asides[-1].number if asides else 0
+            lines.append(Line(text, 1 - linked / len(raw), heading, *mains[-1], containers[-1], mark))
+        parts.clear()
+        linked = 0
+
+    def leave() -> None:
+        aside = asides.pop()
+        del containers[aside.containers :], mains[aside.mains :]
 
     for tag in MARKUP.finditer(html):
         parts.append(html[at : tag.start()])
+        linked += in_link * len(parts[-1])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
+        closing = bool(tag[2])
         if name not in INLINE:
             end_line()
+            heading = name == "h1" and not closing
         if name in VOID:
             continue
-        closing = bool(tag[2])
-        if aside_depth:
-            # An unclosed paragraph ends where the next one begins.
-            if name == aside_tag:
-                aside_depth += 1 if not closing and name not in ("p", "li") else -1
-            elif aside_tag == "head" and name == "body":
-                aside_depth = 0
-            if not aside_depth and name in INLINE:
-                aside_depth = 1
-                end_line()
-                aside_depth = 0
-            if aside_depth or closing:
+        if name == "a":
+            in_link = not closing
+        # An unclosed paragraph ends where the next one or a container begins or ends.
+        if asides and asides[-1].tag == "p" and name in CONTAINERS:
+            leave()
+        if asides:
+            aside = asides[-1]
+            if name == aside.tag:
+                aside.depth += 1 if not closing and name not in ("p", "li") else -1
+            elif aside.tag == "head" and name == "body":
+                aside.depth = 0
+            if not aside.depth:
+                if name in INLINE:
+                    end_line()
+                leave()
+                if closing:
+                    continue
+            elif not aside.weak:
                 continue
-        if name in CONTAINERS and closing:
-            # The page itself is never closed.
-            del containers[max(1, len(containers) - 1) :]
-        if name in MAIN:
-            main_depth = max(0, main_depth + (-1 if closing else 1))
-        elif not closing and not tag[4].endswith("/") and _is_aside(name, tag[4], main_depth > 0):
+        if closing:
+            # The page itself is never closed, nor is what lies around a marked element from inside.
+            if name in CONTAINERS and len(containers) > (asides[-1].containers if asides else 1):
+                containers.pop()
+            if name in MAIN and len(mains) > (asides[-1].mains if asides else 1):
+                mains.pop()
+            continue
+        if name not in MAIN and not tag[4].endswith("/") and _is_aside(name, tag[4], len(mains) > 1):
             if name in INLINE:
                 end_line()
-            aside_depth, aside_tag = 1, name
-            continue
-        if name in CONTAINERS and not closing:
+            weak = name == "form" or name not in ASIDE and name != HEADER
+            marks.append(Mark(asides[-1].number if asides else 0, weak))
+            asides.append(_Open(name, len(marks) - 1, weak, len(containers), len(mains)))
+        if name in CONTAINERS:
             opened += 1
             containers.append(opened)
+        if name in MAIN:
+            mains.append((opened, name))
     parts.append(html[at:])
+    linked += in_link * len(parts[-1])
     end_line()
-    return lines
+    return lines, marks
+
+
+def _unmarked(lines: list[Line], marks: list[Mark], weights: list[float]) -> list[bool]:
+    """Whether each line lies in no marked element, but for those that hold most of the running text."""
+    held = [0.0] * len(marks)
+    for line, weight in zip(lines, weights, strict=True):
+        held[line.mark] += weight
+    for at in range(len(marks) - 1, 0, -1):
+        held[marks[at].parent] += held[at]
+    free = [True]
+    for mark, weight in zip(marks[1:], held[1:], strict=True):
+        free.append(free[mark.parent] and mark.weak and weight >= RUNNING and weight > held[0] / 2)
+    return [free[line.mark] for line in lines]
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page; empty for null, empty and text-free pages."""
-    lines = lines_of(html or "")
-    has_main = any(main and not aside for _, main, aside, _ in lines)
+    every, marks = lines_of(html or "")
+    main_tag = "article" if any(line.main_tag == "article" for line in every) else "main"
+    heavy = [
+        len(line.text)
+        * (LINK_WEIGHT + (1 - LINK_WEIGHT) * line.plain)
+        * (MAIN_WEIGHT if line.heading or line.main_tag == main_tag else 1)
+        for line in every
+    ]
+    unmarked = _unmarked(every, marks, heavy)
+    has_main = any(line.main and free for line, free in zip(every, unmarked, strict=True))
     # Lines that weigh nothing open a gap as wide as the window.
     weights: list[int] = []
     places: list[int] = []
     kept: list[str] = []
     homes: list[int] = []
-    for text, main, aside, container in lines:
-        if aside or has_main and not main:
+    for line, free in zip(every, unmarked, strict=True):
+        if not free or has_main and not line.main:
             weights += [0] * WINDOW
         else:
             places.append(len(weights))
-            weights.append(len(text))
-            kept.append(text)
-            homes.append(container)
+            weights.append(len(line.text))
+            kept.append(line.text)
+            homes.append(line.container)
     if not kept:
         return ""
     sums = np.convolve(weights, np.ones(WINDOW, dtype=np.int64))

@@ -219,6 +219,19 @@ def test_main_text_leaves_out_everything_else():
     assert [extraction.main_text(html) for html in (None, "", "<p>", "<p>a &amp b", "x <b>y", "<!-- a")] == ["", "", "", "a & b", "x y", ""]
 
 
+RUNNING = " ".join(["Running text of a made-up page goes on, sentence by sentence."] * 6)
+STORY = f"<h1>Title</h1><p>{RUNNING}</p><p>Short.</p><p>{RUNNING}</p>"
+STORY_TEXT = f"Title {RUNNING} Short. {RUNNING}"
+
+
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'section id="comments-open"', 'form id="page"'])
+@pytest.mark.parametrize("home", ["article", "div"])
+def test_main_text_survives_layout_words_around_it(wrapper, home):
+    beside = '<nav>Home</nav><div class="sidebar">More of it</div>'
+    page = f"<body><{wrapper}>{beside}<{home}>{STORY}</{home}>{beside}</{wrapper.split()[0]}></body>"
+    assert extraction.main_text(page) == STORY_TEXT
+
+
 def test_token_counts_equal_the_librarys():
     import sentencepiece
 
