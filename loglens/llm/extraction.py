@@ -1,11 +1,14 @@
 """Extract a page's main text from the distribution of text over its blocks.
 
-Markup is stripped into one line per block.  Lines of navigation, notices and
-the like weigh nothing, unless their mark is but a class word and they hold most
-of the page's running text.  Summed over a sliding window of lines, the weights
-surge where running text begins and dive to nothing where it ends; the text
-between such points is a passage.  The page's main text is its largest passage
-and those that belong with it.
+Markup is stripped into one line per block.  A line weighs its length; link text
+weighs less, and articles and the page's heading weigh more.  Summed over a
+sliding window of lines, the weights surge over a threshold where running text
+begins and dive below it where it ends; the text between such points is a
+passage.  The page's main text is its heaviest passage and those that belong
+with it.
+
+Elements marked as navigation, notices and the like weigh nothing, unless their
+mark is but a class word and they hold most of the page's running text.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +27,15 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import add_columns
 
-#: Lines summed at a time.
+#: Lines summed at a time; running text goes on over fewer lines than these below the threshold.
 WINDOW = 3
-#: Running text weighs so much.
+#: Running text weighs so much a window, or this share of the heaviest window if that is less.
 RUNNING = 150
+RUNNING_SHARE = 0.25
 LINK_WEIGHT = 0.2
 #: Of text in an article, or in the main element of a page without articles, and of first-level headings.
 MAIN_WEIGHT = 8
-#: A passage outside the main element belongs to the text from this share of the largest on.
+#: A passage elsewhere belongs to the text from this share of the heaviest on.
 MIN_SHARE = 0.25
 
 #: Comments, declarations, elements whose content is no text, and other tags.
@@ -197,6 +202,16 @@ def _unmarked(lines: list[Line], marks: list[Mark], weights: list[float]) -> lis
     return [free[line.mark] for line in lines]
 
 
+def _window_sums(lines: list[Line], weights: list[float]) -> list[float]:
+    """The heaviest window around each line that stays in the line's container."""
+    sums: list[float] = []
+    for _, run in groupby(zip(lines, weights, strict=True), key=lambda item: item[0].container):
+        inside = [weight for _, weight in run]
+        windows = np.convolve(inside, np.ones(WINDOW))
+        sums += [float(windows[at : at + WINDOW].max()) for at in range(len(inside))]
+    return sums
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page; empty for null, empty and text-free pages."""
     every, marks = lines_of(html or "")
@@ -208,32 +223,36 @@ def main_text(html: str | None) -> str:
         for line in every
     ]
     unmarked = _unmarked(every, marks, heavy)
-    has_main = any(line.main and free for line, free in zip(every, unmarked, strict=True))
-    # Lines that weigh nothing open a gap as wide as the window.
-    weights: list[int] = []
-    places: list[int] = []
-    kept: list[str] = []
-    homes: list[int] = []
-    for line, free in zip(every, unmarked, strict=True):
-        if not free or has_main and not line.main:
-            weights += [0] * WINDOW
-        else:
-            places.append(len(weights))
-            weights.append(len(line.text))
-            kept.append(line.text)
-            homes.append(line.container)
-    if not kept:
+    # Marked lines between others end a passage.
+    places = [at for at, free in enumerate(unmarked) if free]
+    if not places:
         return ""
-    sums = np.convolve(weights, np.ones(WINDOW, dtype=np.int64))
-    edges = np.diff(np.concatenate(([0], sums > 0, [0])).astype(np.int8))
-    surges, dives = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    passage = np.searchsorted(surges, places, side="right") - 1
-    sizes = np.bincount(passage, weights=[len(text) for text in kept], minlength=len(dives))
-    chosen = np.full(len(sizes), True) if has_main else sizes >= MIN_SHARE * sizes.max()
-    # What lies in the same container as the largest passage goes on with it.
-    near = {home for home, at in zip(homes, passage, strict=True) if at == sizes.argmax()}
-    chosen[[at for home, at in zip(homes, passage, strict=True) if home in near]] = True
-    return " ".join(text for text, at in zip(kept, passage.tolist(), strict=True) if chosen[at])
+    lines, weights = [every[at] for at in places], [heavy[at] for at in places]
+    sums = _window_sums(lines, weights)
+    threshold = min(RUNNING, RUNNING_SHARE * max(sums))
+    running = [at for at, total in enumerate(sums) if total >= threshold]
+    passages = [[running[0]]]
+    for before, at in pairwise(running):
+        if places[at] - places[before] == at - before <= WINDOW and lines[at].main == lines[before].main:
+            passages[-1] += range(before + 1, at + 1)
+        else:
+            passages.append([at])
+    sizes = [sum(weights[at] for at in passage) for passage in passages]
+    largest = passages[sizes.index(max(sizes))]
+    in_main = lines[largest[0]].main_tag == main_tag
+    chosen = {
+        at
+        for passage, size in zip(passages, sizes, strict=True)
+        if size >= MIN_SHARE * max(sizes) or in_main and lines[passage[0]].main_tag == main_tag
+        for at in passage
+    }
+    # What lies in the same container as the heaviest passage goes on with it, but for menus beside it;
+    # so does an article's text that is no menu.
+    near = {lines[at].container for at in largest if sums[at] >= threshold}
+    chosen |= {at for at, line in enumerate(lines) if line.container in near and (in_main or line.plain >= 0.5)}
+    if in_main:
+        chosen |= {at for at, line in enumerate(lines) if line.main_tag == main_tag and line.plain >= 0.5}
+    return " ".join(lines[at].text for at in sorted(chosen))
 
 
 def main_text_column(html: Column) -> Column:

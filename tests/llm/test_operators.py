@@ -232,6 +232,15 @@ def test_main_text_survives_layout_words_around_it(wrapper, home):
     assert extraction.main_text(page) == STORY_TEXT
 
 
+def test_main_text_is_found_by_the_weight_of_its_lines():
+    menu = "<div>" + "".join(f'<p><a href="/">{name}</a></p>' for name in ("Home", "About us", "Contact", "Products")) + "</div>"
+    notice = '<div>We use cookies on this site. <a href="/">Accept</a></div>'
+    teasers = '<article><h3><a href="/">Other story</a></h3><p>A short teaser.</p></article>' * 4
+    assert extraction.main_text(f"<body>{menu}{notice}<div>{STORY}</div>{notice}{menu}</body>") == STORY_TEXT
+    assert extraction.main_text(f"<article>{menu}{STORY}<div>The end.</div>{menu}</article>") == f"{STORY_TEXT} The end."
+    assert extraction.main_text(f"<div>{STORY}</div>{teasers}") == STORY_TEXT
+
+
 def test_token_counts_equal_the_librarys():
     import sentencepiece
 
