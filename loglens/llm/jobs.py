@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from loglens.llm import (
     classifier,
+    clustering,
     decontaminate,
     extraction,
     identifiers,
+    linededup,
     packing,
+    periods,
     quality_rules,
     sharding,
     simhash,
@@ -28,6 +31,7 @@ from loglens.session import new_output_folder
 from loglens.sources.tables import read_table
 
 SHARDS = 8
+CLUSTERS = 8
 TOKEN_LIMIT = 4096
 
 
@@ -130,3 +134,35 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_index(spark, f"{path}/index").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "file", "offset", "length"
     )
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all runs and of the text without them."""
+    found = periods.collapse_repeats(docs)
+    longest = F.array_max(
+        F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"]))
+    )
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per document, how many were dropped as repeated elsewhere, and a digest of the text that stays."""
+    kept = linededup.drop_repeated_lines(documents(spark, root))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional embeddings, in whole numbers of 1/1024."""
+    kept = clustering.whole_vectors(read_table(spark, root, "embeddings"), 64, 1024)
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return clustering.lloyd(kept, "vec_id", order, CLUSTERS, rounds=10)
