@@ -23,7 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.common import pick
@@ -37,6 +38,8 @@ ISLANDS = 6
 EPOCHS = 3
 POPULATION = 6
 GENERATIONS = 8
+#: Texts whose pieces a task holds at once.
+TEXTS_AT_ONCE = 200
 #: Pieces of one length that one task ranks, about.
 RANK_ROWS = 500_000
 
@@ -182,36 +185,51 @@ class Slots:
         return runs[at, 1] + ranks - runs[at, 0], runs[at, 2]
 
 
-def cut_pieces(text: Column, tokenizer_path: str, size: int = SEQUENCE, keep_ids: bool = True) -> Column:
-    """Tokenize texts and cut them: array of (piece, start, length, ids_crc32, ids).
+def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE, keep_ids: bool = True) -> DataFrame:
+    """Tokenize (id, text) rows and cut them: (id, piece, start, length, ids_crc32, ids), a row per piece.
 
     A document is its token ids and a closing 0.  Only one longer than ``size``
     is cut.  ``ids`` is null unless asked for, which saves moving them.
     """
 
-    @F.pandas_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint, ids: array<int>>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    id_col = docs.columns[0]
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = tokenizer.encode(text or "") + END_OF_TEXT.to_bytes(4, "little")
-                rows.append(
+        closing = END_OF_TEXT.to_bytes(4, "little")
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(begin, TEXTS_AT_ONCE)
+                owners, starts, parts = [], [], []
+                for row, text in enumerate(some.column(1)):
+                    ids = tokenizer.encode(text.as_py() or "") + closing
+                    for at in range(0, len(ids), 4 * size):
+                        owners.append(row)
+                        starts.append(at // 4)
+                        parts.append(ids[at : at + 4 * size])
+                start = np.array(starts, dtype=np.int64)
+                length = np.array([len(part) // 4 for part in parts], dtype=np.int64)
+                if keep_ids:
+                    ends = pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32())
+                    token_ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                else:
+                    token_ids = pa.nulls(len(parts), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays(
                     [
-                        {
-                            "piece": at // (4 * size),
-                            "start": at // 4,
-                            "length": len(part) // 4,
-                            "ids_crc32": zlib.crc32(part),
-                            "ids": np.frombuffer(part, "<i4") if keep_ids else None,
-                        }
-                        for at in range(0, len(ids), 4 * size)
-                        for part in (ids[at : at + 4 * size],)
-                    ]
+                        some.column(0).take(pa.array(owners)),
+                        pa.array((start // size).astype(np.int32)),
+                        pa.array(start),
+                        pa.array(length),
+                        pa.array([zlib.crc32(part) for part in parts], pa.int64()),
+                        token_ids,
+                    ],
+                    names=[id_col, "piece", "start", "length", "ids_crc32", "ids"],
                 )
-            yield pd.Series(rows)
 
-    return pieces(text)
+    return docs.mapInArrow(
+        cut, f"`{id_col}` {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
+    )
 
 
 def pack(
@@ -232,9 +250,7 @@ def pack(
     spark = docs.sparkSession
     narrow = pick(docs, **{id_col: id_col, "text": text_col})
     pieces = stored(
-        narrow.select(id_col, F.explode(cut_pieces(F.col("text"), tokenizer_path, size, keep_ids)).alias("p"))
-        .select(id_col, "p.*")
-        .withColumn("row", F.monotonically_increasing_id()),
+        cut_pieces(narrow, tokenizer_path, size, keep_ids).withColumn("row", F.monotonically_increasing_id()),
         "packing_pieces",
     )
     counted = pieces.groupBy("length").count().toPandas()

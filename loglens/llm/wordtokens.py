@@ -9,7 +9,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids one worker remembers.
-MAX_REMEMBERED = 150_000
+MAX_REMEMBERED = 100_000
 #: A word of letters up to U+00FF, and at most one run of common marks after it.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?*#$%&]*)")
 
