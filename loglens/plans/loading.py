@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loglens.functions.accesslog import is_access_line
 from loglens.operators import counters, hits, requests
 from loglens.plans.sql_fragments import ACCEPTED, REQUEST_FIELDS, clf_group
-from loglens.session import job_folder, new_output_folder, source_key
-from loglens.sources import store, tables
+from loglens.session import job_folder, new_output_folder, source_key, stored
+from loglens.sources import erasure, store, tables
 
 LOOKUP_ID = 500
 LOOKUP_CLIENT = "10.153.239.5"
@@ -130,7 +130,8 @@ def incremental_load_access_log(
 ) -> DataFrame:
     """Load the log in two arrival batches into a new store; one row per batch.
 
-    Batch 1 holds the files that arrived before ``cutoff``, batch 2 the rest.
+    Batch 1 holds the files that arrived before ``cutoff``, batch 2 the rest,
+    with those that ``log_files`` does not list.
     """
     return store.read_increment_report(spark, _load_in_batches(spark, root, cutoff))
 
@@ -139,12 +140,14 @@ def _load_in_batches(spark: SparkSession, root: str, cutoff: dt.datetime) -> str
     """Load the log into a new incremental store, split at ``cutoff``; its folder."""
     folder = new_output_folder(spark, "incremental_store")
     lines = tables.access_lines(spark, root)
-    files = tables.log_files(spark, root)
+    named = lines.select("log_file").distinct().join(tables.log_files(spark, root), "log_file", "left")
+    files = stored(named, "arrived_files")
     # A zone-less literal: a Python datetime literal would pass through the
     # local time zone of this process.
     cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    store.load_increment(spark, lines, files.where(F.col("arrived_at") < cut), folder, 1)
-    store.load_increment(spark, lines, files.where(~(F.col("arrived_at") < cut)), folder, 2)
+    early = F.coalesce(F.col("arrived_at") < cut, F.lit(False))
+    store.load_increment(spark, lines, files.where(early), folder, 1)
+    store.load_increment(spark, lines, files.where(~early), folder, 2)
     return folder
 
 
@@ -160,6 +163,17 @@ def incremental_counters_from_store(
     return store.read_increment_counter_versions(spark, folder)
 
 
+def erase_client(spark: SparkSession, root: str, ip: str = LOOKUP_CLIENT) -> DataFrame:
+    """Load the log into a new store, then erase client ``ip`` from it: (url, erased, hits_left).
+
+    One row per URL that the client had requested, with its deleted requests
+    and those of other clients.
+    """
+    folder = new_output_folder(spark, "erased_store")
+    store.load_access_log(spark, tables.access_lines(spark, root), tables.log_files(spark, root), folder)
+    return erasure.erase_client(spark, folder, ip)
+
+
 def load_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Per listed log file: lines, accepted and rejected counts (zeros when empty)."""
     lines = tables.access_lines(spark, root).select("log_file", "line")
@@ -265,6 +279,12 @@ SELECT url, CAST(sum(hits) AS BIGINT) AS hits
 FROM (SELECT url, hits FROM url_counts_prior UNION ALL {URL_COUNTERS_SQL})
 GROUP BY url"""
 
+ERASE_CLIENT_SQL = f"""
+SELECT url, count(*) FILTER (WHERE ip = '{LOOKUP_CLIENT}') AS erased,
+       count(*) FILTER (WHERE ip <> '{LOOKUP_CLIENT}') AS hits_left
+FROM (SELECT {clf_group(1)} AS ip, {clf_group(6)} AS url FROM access_lines WHERE {ACCEPTED})
+GROUP BY url HAVING erased > 0"""
+
 LOAD_REPORT_BY_FILE_SQL = f"""
 SELECT f.log_file, f.server, f.arrived_at,
        count(a.line) AS lines,
@@ -277,7 +297,7 @@ INCREMENTAL_LOAD_ACCESS_LOG_SQL = f"""
 WITH per_line AS (
   SELECT CASE WHEN f.arrived_at < TIMESTAMP '{INCREMENT_CUTOFF:%Y-%m-%d %H:%M:%S}' THEN 1 ELSE 2 END AS batch,
          {ACCEPTED} AS ok
-  FROM access_lines AS a JOIN log_files AS f USING (log_file)),
+  FROM access_lines AS a LEFT JOIN log_files AS f USING (log_file)),
 per_batch AS (
   SELECT b.batch,
          count(p.ok) FILTER (WHERE p.ok) AS inserted,

@@ -2,8 +2,8 @@
 
 Layout under a store folder:
 
-- ``requests``: typed requests, ids 1..N in file order.  Files follow id
-  order and each is sorted by (ip, url) with Parquet bloom filters on both,
+- ``requests``: typed requests, ids 1..N in file order, in one folder
+  ``part=<p>`` per million ids.  Files follow id order and each is sorted by (ip, url) with Parquet bloom filters on both,
   so lookups by id, client or URL skip most row groups instead of shuffling.
 - ``rejected``: the quarantine of lines that do not fit the format.
 - ``ip_counters`` and ``url_counters``: (key, hits) rollups of ``requests``.
@@ -41,7 +41,7 @@ def _fs(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -50,7 +50,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -74,17 +74,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _request_writer(requests: DataFrame):
+def request_writer(requests: DataFrame, *parts: str):
     """Requests sorted by (ip, url) inside each id-ranged file, with bloom filters."""
     return (
-        requests.sortWithinPartitions("ip", "url")
+        requests.sortWithinPartitions(*parts, "ip", "url")
         .write.option("parquet.bloom.filter.enabled#ip", "true")
         .option("parquet.bloom.filter.enabled#url", "true")
     )
 
 
 # Layout version of a store; a store written with another layout is reloaded.
-STORE_LAYOUT = 1
+STORE_LAYOUT = 2
+#: Ids that share a folder of the request table, which can be replaced on its own.
+REQUESTS_PER_PART = 1_000_000
 
 
 def source_signature(spark: SparkSession, paths: list[str]) -> list:
@@ -123,9 +125,10 @@ def load_access_log(
     # Mark the store incomplete before touching any table, so a load that
     # fails part-way never leaves an earlier completion marker in place.
     if _exists(spark, marker):
-        _write_text(spark, marker, json.dumps({"complete": False, "layout": STORE_LAYOUT}))
+        write_text(spark, marker, json.dumps({"complete": False, "layout": STORE_LAYOUT}))
     numbered = parsed_requests(lines, files)
-    _request_writer(numbered).mode("overwrite").parquet(os.path.join(store, "requests"))
+    parted = numbered.withColumn("part", F.floor(F.col("id") / REQUESTS_PER_PART))
+    request_writer(parted, "part").partitionBy("part").mode("overwrite").parquet(os.path.join(store, "requests"))
     rejected_lines(lines).write.mode("overwrite").parquet(os.path.join(store, "rejected"))
     stored = spark.read.parquet(os.path.join(store, "requests"))
     for key in ("ip", "url"):
@@ -134,7 +137,7 @@ def load_access_log(
         )
     report = read_load_report(spark, store, require_marker=False)
     inserted, rejected = report.first()
-    _write_text(
+    write_text(
         spark,
         marker,
         json.dumps(
@@ -167,7 +170,7 @@ def read_load_report(
 
 def is_loaded(spark: SparkSession, store: str, sources: list | None = None) -> bool:
     """Whether the store holds a completed load of this layout (and of ``sources``)."""
-    text = _read_text(spark, os.path.join(store, "_load.json"))
+    text = read_text(spark, os.path.join(store, "_load.json"))
     if text is None:
         return False
     marker = json.loads(text)
@@ -223,7 +226,7 @@ def _batches(spark: SparkSession, store: str) -> list[dict]:
     if not fs.exists(folder):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    texts = [_read_text(spark, os.path.join(store, "_commits", n)) for n in names if n.endswith(".json")]
+    texts = [read_text(spark, os.path.join(store, "_commits", n)) for n in names if n.endswith(".json")]
     return sorted((json.loads(text) for text in texts), key=lambda entry: entry["batch"])
 
 
@@ -235,7 +238,7 @@ def _commit(spark: SparkSession, store: str, entry: dict) -> None:
     """
     place = os.path.join(store, "_commits", f"batch-{entry['batch']}.json")
     aside = f"{place}.{uuid.uuid4().hex}"
-    _write_text(spark, aside, json.dumps(entry))
+    write_text(spark, aside, json.dumps(entry))
     fs, source = _fs(spark, aside)
     if not fs.rename(source, _fs(spark, place)[1]):
         raise RuntimeError(f"batch {entry['batch']} was committed by another load")
@@ -277,7 +280,7 @@ def load_increment(
     numbered = parsed_requests(batch_lines, batch_files, start=last_id + 1)
     req_path = os.path.join(store, "requests", f"batch={batch}")
     rej_path = os.path.join(store, "rejected", f"batch={batch}")
-    _request_writer(numbered).mode("overwrite").parquet(req_path)
+    request_writer(numbered).mode("overwrite").parquet(req_path)
     rejected_lines(batch_lines).write.mode("overwrite").parquet(rej_path)
 
     written = spark.read.parquet(req_path)

@@ -94,7 +94,7 @@ def test_partition_count_does_not_change_results(spark, values):
 @given(
     content=st.lists(
         st.tuples(
-            st.text(alphabet=st.characters(blacklist_characters="\r\n"), max_size=300),
+            st.text(alphabet=st.characters(codec="utf-8", exclude_characters="\r\n"), max_size=300),
             st.sampled_from(["\n", "\r\n", "\r"]),
         ),
         min_size=1,
