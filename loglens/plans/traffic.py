@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import traffic
+from loglens.operators import navigation, networks, routes, summaries, traffic
+from loglens.operators.counters import accepted_counters
 from loglens.plans.sql_fragments import ACCEPTED, clf_group, utc_time
+from loglens.session import stored
 from loglens.sources import tables
 
 DAILY_TOP_K = 3
@@ -61,6 +63,33 @@ def returning_clients(spark: SparkSession, root: str) -> DataFrame:
     return traffic.returning_clients(tables.raw_lines(spark, root))
 
 
+def request_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile of response sizes per URL, for each day and, with day NULL, for all."""
+    daily = stored(summaries.daily_sizes(tables.raw_lines(spark, root)), "daily_sizes")
+    return summaries.size_quantiles(daily)
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated clients of every two site sections and how many they share, from daily summaries."""
+    daily = stored(summaries.daily_audiences(tables.raw_lines(spark, root)), "daily_audiences")
+    return summaries.audience_overlap(daily)
+
+
+def network_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Networks that send 1 % of all requests beyond what their listed members explain."""
+    return networks.network_heavy_hitters(tables.raw_lines(spark, root))
+
+
+def page_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's importance by the moves that lead to it."""
+    return navigation.page_importance(tables.raw_lines(spark, root))
+
+
+def url_templates(spark: SparkSession, root: str) -> DataFrame:
+    """URLs grouped into routes such as /item/{}, with their URLs and requests."""
+    return routes.url_templates(accepted_counters(tables.raw_lines(spark, root), "url"))
+
+
 # ------------------------------------------------------------ result SQL
 # What each report returns, in SQL over a view ``access_lines``.
 
@@ -129,3 +158,34 @@ WITH d AS (SELECT DISTINCT ip, CAST(utc AS DATE) AS day FROM ({_TIMED_ROWS}) WHE
      f AS (SELECT ip, min(day) AS first_day FROM d GROUP BY ip)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients
 FROM d JOIN f USING (ip) GROUP BY 1, 2"""
+
+
+_IPV4 = f"""
+  SELECT ip, count(*) AS hits FROM ({_ACCEPTED_ROWS})
+  WHERE regexp_full_match(ip, '{networks.IPV4.strip("^$")}') GROUP BY ip"""
+
+
+def _networks_sql(octets: int, smaller: str) -> str:
+    """Listed networks that fix some octets, given the rows left by smaller ones."""
+    network = f"array_to_string(list_slice(string_split(ip, '.'), 1, {octets}), '.')"
+    return f"""
+  SELECT {network} AS n, sum(hits) AS hits, sum(own) AS own_hits FROM {smaller}
+  GROUP BY 1 HAVING sum(own) * 100 >= (SELECT sum(hits) FROM c)"""
+
+
+def _left_sql(octets: int, rows: str) -> str:
+    """The rows again, with nothing of their own left in listed networks."""
+    network = f"array_to_string(list_slice(string_split(ip, '.'), 1, {octets}), '.')"
+    return f"SELECT ip, hits, CASE WHEN {network} IN (SELECT n FROM n{octets}) THEN 0 ELSE own END AS own FROM {rows}"
+
+
+NETWORK_HEAVY_HITTERS_SQL = f"""
+WITH c AS ({_IPV4}), r4 AS (SELECT ip, hits, hits AS own FROM c),
+n4 AS ({_networks_sql(4, "r4")}), r3 AS ({_left_sql(4, "r4")}),
+n3 AS ({_networks_sql(3, "r3")}), r2 AS ({_left_sql(3, "r3")}),
+n2 AS ({_networks_sql(2, "r2")}), r1 AS ({_left_sql(2, "r2")}),
+n1 AS ({_networks_sql(1, "r1")})
+SELECT n || '/32' AS network, CAST(hits AS BIGINT) AS hits, CAST(own_hits AS BIGINT) AS own_hits FROM n4
+UNION ALL SELECT n || '.0/24', hits, own_hits FROM n3
+UNION ALL SELECT n || '.0.0/16', hits, own_hits FROM n2
+UNION ALL SELECT n || '.0.0.0/8', hits, own_hits FROM n1"""
