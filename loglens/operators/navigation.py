@@ -11,6 +11,8 @@ from loglens.session import stored
 
 #: Share of its importance that a page passes on.
 PASSED_ON = 0.85
+#: Steps that run as one job, before values are written.
+STEPS = 8
 
 
 def page_views(lines: DataFrame) -> DataFrame:
@@ -47,6 +49,16 @@ def page_moves(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def _passed_on(links: DataFrame, received: DataFrame) -> DataFrame:
+    """One step: what each page receives when every page holds 1 and what it received before."""
+    held = 1 + F.coalesce("received", F.lit(0.0))
+    return (
+        links.join(received.withColumnRenamed("page", "source"), "source", "left")
+        .groupBy(F.col("target").alias("page"))
+        .agg(F.sum(F.col("share") * held).alias("received"))
+    )
+
+
 def page_importance(lines: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each page's share of importance: (page, importance), summing to 1.
 
@@ -54,7 +66,7 @@ def page_importance(lines: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     proportion; the rest, and all that pages without moves would pass on, goes
     to all pages alike.  That shared part is the same for every page, so it is
     set to 1 while the rest is repeated until shares change by less than
-    ``tolerance`` in all; dividing by the sum then gives the shares.
+    ``tolerance`` in all over ``STEPS`` steps; dividing by the sum then gives the shares.
     """
     views = stored(page_views(lines), "page_views")
     moves = stored(page_moves(views), "page_moves")
@@ -63,19 +75,19 @@ def page_importance(lines: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         moves.join(leaving, "source").select("source", "target", (F.col("moves") / F.col("leaving") * PASSED_ON).alias("share")),
         "page_links",
     )
-    pages = stored(views.select("page").distinct().withColumn("value", F.lit(1.0)), "page_values")
-    total, change = float(pages.count()), 1.0
+    pages = stored(views.select("page").distinct(), "pages")
+    number = float(pages.count())
+    received = links.select(F.col("target").alias("page"), F.lit(0.0).alias("received")).distinct()
+    total, change = number, 1.0
     while change >= tolerance:
-        received = (
-            links.join(pages.withColumnRenamed("page", "source"), "source")
-            .groupBy(F.col("target").alias("page"))
-            .agg(F.sum(F.col("share") * F.col("value")).alias("received"))
-        )
-        after = pages.join(received, "page", "left").select(
-            "page", (1 + F.coalesce("received", F.lit(0.0))).alias("value"), F.col("value").alias("before")
-        )
+        after = received
+        for _ in range(STEPS):
+            after = _passed_on(links, after)
         after = stored(after, "page_values")
-        grown = after.agg(F.sum("value")).first()[0] or 1.0
-        change = after.agg(F.sum(F.abs(F.col("value") / grown - F.col("before") / (total or 1.0)))).first()[0] or 0.0
-        pages, total = after.select("page", "value"), grown
-    return pages.select("page", (F.col("value") / total).alias("importance"))
+        grown = number + (after.agg(F.sum("received")).first()[0] or 0.0)
+        both = after.join(received.withColumnRenamed("received", "before"), "page")
+        shift = F.abs((1 + F.col("received")) / (grown or 1.0) - (1 + F.col("before")) / (total or 1.0))
+        change = both.agg(F.sum(shift)).first()[0] or 0.0
+        received, total = after, grown
+    share = (1 + F.coalesce("received", F.lit(0.0))) / total
+    return pages.join(received, "page", "left").select("page", share.alias("importance"))
