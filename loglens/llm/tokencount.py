@@ -29,29 +29,19 @@ from loglens.llm.common import add_columns
 
 SPACE = "▁"
 #: Characters of a text summarized at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 12
 #: Words in each of two generations, and transitions and pairs of tokens, that
 #: one worker remembers.
-MAX_WORDS = 400_000
-MAX_TRANSITIONS = 300_000
+MAX_WORDS = 300_000
+MAX_TRANSITIONS = 1_000_000
+#: Small differences are kept in eight bits, raised by this.
+ZERO = 128
+#: Bits of a code point.
+CODE_BITS = 21
 #: The score of what is no piece.
 NEVER = float("-inf")
 
 
-class State:
-    """What still matters of the text read so far."""
-
-    __slots__ = ("ends", "next", "tail")
-
-    def __init__(self, tail: str, ends: tuple[tuple[str | None, int] | None, ...]):
-        #: The longest end of the text with which some piece begins.
-        self.tail = tail
-        #: Per place from the tail's start on: the token ending there, and the
-        #: tokens up to there less those up to now.  None where no piece begins.
-        self.ends = ends
-        self.next: dict[str, tuple[State, int]] = {}
-
-
 class TokenCounter(dict):
     """Counts tokens of texts as a sentencepiece BPE model gives them.
 
@@ -68,13 +58,30 @@ class TokenCounter(dict):
         }
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.scores):
             raise ValueError("a piece of this vocabulary reaches over a word boundary")
+        self.pieces = [None, *self.scores]
+        if max(map(len, self.scores), default=0) >= ZERO:
+            raise ValueError("a piece of this vocabulary is too long")
+        self.numbers = {piece: number for number, piece in enumerate(self.scores, 1)}
         #: What a piece can begin with and go on.
         self.open = {piece[:end] for piece in self.scores for end in range(len(piece))}
-        self.agreed: dict[tuple[str | None, str], bool] = {}
-        self.start = State("", ((None, 0),))
-        self.states: dict[tuple, State] = {("", self.start.ends): self.start}
-        self.transitions = 0
         self.older: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Begin with the start state alone.
+
+        A state is what still matters of the text read so far: the longest end
+        of the text with which some piece begins, and for each place in it where
+        a piece may have begun, the number of the token ending there with the
+        tokens up to there less those up to now.
+        """
+        start = ("", (ZERO,))
+        self.states = [start]
+        self.known = {start: 0}
+        #: By state and character: the next state and the change in tokens.
+        self.transitions: dict[int, int] = {}
+        self.steps: dict[str, tuple[list[tuple[int, int]], list[int], str]] = {}
+        self.agreed: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """The tokens of a short text by merging the best-scored neighbours first."""
@@ -91,42 +98,58 @@ class TokenCounter(dict):
                 scored[at] = get(parts[at] + parts[at + 1], NEVER)
         return parts
 
-    def _follows(self, before: str | None, token: str) -> bool:
+    def _follows(self, before: int, token: int) -> bool:
         """Whether ``token`` stays a token of its own after ``before``."""
-        pair = (before, token)
-        if pair not in self.agreed:
-            self.agreed[pair] = before is None or self._merged(before + token) == [before, token]
-        return self.agreed[pair]
-
-    def _compile(self, state: State, character: str) -> tuple[State, int]:
-        """Make the transition of ``state`` on ``character``."""
-        if character not in self.scores:
+        one, other = self.pieces[before], self.pieces[token]
+        agreed = one is None or self._merged(one + other) == [one, other]
+        self.agreed[before << 32 | token] = agreed
+        return agreed
+
+    def _step(self, text: str) -> tuple[list[tuple[int, int]], list[int], str]:
+        """What a state's text with one more character allows, whatever tokens end in it.
+
+        The tokens that may end now, longest first, each with the position of
+        the place where it begins; the positions of the places that still
+        matter; and the text that still matters.
+        """
+        places = [at for at in range(len(text)) if text[at:-1] in self.open]
+        tokens = [(n, self.numbers[text[at:]]) for n, at in enumerate(places) if text[at:] in self.numbers]
+        kept = [n for n, at in enumerate(places) if text[at:] in self.open]
+        step = self.steps[text] = (tokens, kept, text[places[kept[0]] :] if kept else "")
+        return step
+
+    def _compile(self, state: int, code: int) -> int:
+        """Make the transition of ``state`` on a character."""
+        character = chr(code)
+        if character not in self.numbers:
             # Spelled as bytes, which merge with nothing.
-            step = (self.start, len(character.encode("utf-8")))
+            after, change = 0, len(character.encode("utf-8"))
         else:
-            text = state.tail + character
-            for at, end in enumerate(state.ends):
-                token = text[at:]
-                if end and token in self.scores and self._follows(end[0], token):
+            text, ends = self.states[state >> CODE_BITS]
+            text += character
+            tokens, kept, tail = self.steps.get(text) or self._step(text)
+            for place, token in tokens:
+                end = ends[place]
+                follows = self.agreed.get(end >> 8 << 32 | token)
+                if follows or (follows is None and self._follows(end >> 8, token)):
                     break
-            change = end[1] + 1
-            ends = [end and (end[0], end[1] - change) for end in state.ends] + [(token, 0)]
-            cut = next((at for at in range(len(text)) if text[at:] in self.open), len(text))
-            # An end matters only where a longer piece may still begin.
-            kept = (ends[at] if text[at:] in self.open else None for at in range(cut, len(ends)))
-            key = (text[cut:], tuple(kept))
-            step = (self.states.setdefault(key, State(*key)), change)
-        state.next[character] = step
-        self.transitions += 1
+            change = (end & 255) - ZERO + 1
+            key = (tail, (*[ends[place] - change for place in kept], token << 8 | ZERO))
+            after = self.known.setdefault(key, len(self.states))
+            if after == len(self.states):
+                self.states.append(key)
+        step = self.transitions[state | code] = after << CODE_BITS + 8 | change + ZERO
         return step
 
     def run(self, text: str) -> int:
         """Tokens of ``text``, in which white space is already marked."""
-        state, total = self.start, 0
-        for character in text:
-            state, change = state.next.get(character) or self._compile(state, character)
-            total += change
-        return total
+        state = total = 0
+        get = self.transitions.get
+        for code in map(ord, text):
+            step = get(state | code) or self._compile(state, code)
+            state = step >> 8
+            total += step & 255
+        return total - ZERO * len(text)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MAX_WORDS:
@@ -135,12 +158,8 @@ class TokenCounter(dict):
             self.clear()
         if word in self.older:
             return self.setdefault(word, self.older[word])
-        if len(self.agreed) >= MAX_TRANSITIONS:
-            self.agreed.clear()
-        if self.transitions >= MAX_TRANSITIONS:
-            self.start.next.clear()
-            self.states = {("", self.start.ends): self.start}
-            self.transitions = 0
+        if max(len(self.transitions), len(self.agreed)) >= MAX_TRANSITIONS:
+            self._forget()
         # A word that begins with a line break has no space before it.
         count = self.run(word if word[:1] == "\n" else SPACE + word)
         self[word] = count
@@ -172,7 +191,7 @@ class TokenCounter(dict):
             if one.inner is None:
                 return Summary(one.head + other.head, other.inner, other.tail)
             return Summary(one.head, one.inner, one.tail + other.head)
-        return Summary(one.head, one.inner + self.run((one.tail + other.head).replace(" ", SPACE)) + other.inner, other.tail)
+        return Summary(one.head, one.inner + self.count_words(one.tail[1:] + other.head) + other.inner, other.tail)
 
     def count(self, text: str, chunk: int = CHUNK) -> int:
         """Tokens of a whole text; 0 for the empty one."""
@@ -180,8 +199,6 @@ class TokenCounter(dict):
             return 0
         # The model reads its own mark for a space as a space.
         text = text.replace(SPACE, " ")
-        if len(text) <= chunk:
-            return self.count_words(text)
         parts = [self.summary(text[at : at + chunk]) for at in range(0, len(text), chunk)]
         while len(parts) > 1:
             pairs = [self.combine(*parts[at : at + 2]) for at in range(0, len(parts) - 1, 2)]
@@ -189,7 +206,7 @@ class TokenCounter(dict):
         whole = parts[0]
         if whole.inner is None:
             return self.count_words(whole.head)
-        return self.count_words(whole.head) + whole.inner + self.run(whole.tail.replace(" ", SPACE))
+        return self.count_words(whole.head) + whole.inner + self.count_words(whole.tail[1:])
 
 
 @dataclass(frozen=True)
