@@ -1,15 +1,19 @@
 """Personal identifiers by format, and more of them by the words before them.
 
 Formats find e-mail addresses, IP addresses, payment cards and phone numbers.
-These seeds teach the operator where identifiers stand: the two words before a
-seed form a lexical pattern.  Patterns and the identifier-like tokens that
-follow them make a graph, over which confidence spreads for a few rounds:
+Long mixed values assigned to a secret's name, as in ``password=``, are seeds
+as well.  All seeds teach the operator where identifiers stand: the name a value
+is assigned to, or else the two words before it, form a lexical pattern.
+Patterns and the identifier-like tokens that follow them make a graph, over
+which confidence spreads for a few rounds:
 
 * a pattern is as confident as the mean score of the distinct tokens after it;
-* a token outside the formats scores as its best supported pattern does.
+* a token that is no seed scores as its best supported pattern does.
 
 Tokens after patterns of high confidence are identifiers too, whatever their
-format.  Everything runs as DataFrame operations without Python functions.
+format.  Two words count only if a seed follows them most of the times they
+occur in the corpus, so that common words never become a pattern by chance.
+Everything runs as DataFrame operations without Python functions.
 """
 
 from __future__ import annotations
@@ -36,13 +40,20 @@ DISCOVERED = "other"
 KINDS = [*FORMATS, DISCOVERED]
 #: Tokens of letters, digits and joining marks with four digits or more.
 TOKEN = r"(?<![0-9A-Za-z@._+/-])(?=(?:[A-Za-z@._+/-]*+[0-9]){4})[0-9A-Za-z@._+/-]++"
-#: Code points before an identifier in which its pattern's two words are sought.
-REACH = 60
+#: The name to which a value is assigned, at the end of the text before it.
+LABEL = r"""(?<![A-Za-z0-9_-])([A-Za-z_][A-Za-z0-9_-]*+)["']?\s*+[=:]\s*+["']?$"""
+#: Two whole words at the end of the text before a value.
+TWO_WORDS = r"""(?<!\S)(\S++\s++\S++)\s++["'(\[<]?$"""
+#: Names of secrets, and what their values look like when they are no plain word.
+SECRET_LABEL = "(?i)passw|passphrase|pwd|secret|token|credential|api_?-?key|access_?-?key|account"
+SECRET_VALUE = "^(?=.*[0-9])(?=.*[A-Za-z]).{12,}$"
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
-#: Distinct format-matched identifiers that a pattern must have been seen with.
+#: Distinct seeds that a pattern must have been seen with.
 MIN_SEEDS = 3
+#: Of all places where a pattern's two words occur, the share before a seed.
+MIN_SHARE = 0.5
 
 _SPANS = "array<struct<kind: int, start: int, end: int>>"
 
@@ -89,37 +100,72 @@ def format_spans(text: Column) -> Column:
     return F.concat(*[_format_spans(text, number, kind) for number, kind in enumerate(FORMATS)]).cast(_SPANS)
 
 
-def _candidates(text: Column, spans: Column) -> Column:
-    """Seeds and other identifier-like tokens: array of (seed, value, start, end, pattern)."""
+def _candidates(text: Column, spaced: Column, spans: Column) -> Column:
+    """Format matches and other identifier-like tokens.
+
+    An array of (known, seed, value, start, end, pattern); ``known`` marks format
+    matches, and a pattern that is a name ends in ``=``.  ``spaced`` is the text
+    with a space for every white-space character.
+    """
     apart = F.filter(
         _matches(text, TOKEN),
         lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
     )
 
-    def described(item: Column, seed: bool) -> Column:
-        reach = F.least(item["start"], F.lit(REACH))
-        before = F.lower(F.substring(text, item["start"] - reach + 1, reach))
+    def placed(item: Column) -> Column:
         return F.struct(
-            F.lit(seed).alias("seed"),
             F.substring(text, item["start"] + 1, item["end"] - item["start"]).alias("value"),
             item["start"].alias("start"),
             item["end"].alias("end"),
-            F.regexp_extract(before, r"(?<!\S)(\S+\s+\S+)\s*$", 1).alias("pattern"),
+            F.substring_index(F.substring(spaced, F.lit(1), item["start"]), " ", -4).alias("near"),
         )
 
-    return F.concat(F.transform(spans, lambda s: described(s, True)), F.transform(apart, lambda m: described(m, False)))
+    def read(item: Column) -> Column:
+        return F.struct(
+            item["value"].alias("value"),
+            item["start"].alias("start"),
+            item["end"].alias("end"),
+            F.regexp_extract(item["near"], LABEL, 1).alias("label"),
+            F.regexp_extract(item["near"], TWO_WORDS, 1).alias("words"),
+        )
+
+    def described(item: Column, known: bool) -> Column:
+        secret = item["label"].rlike(SECRET_LABEL) & item["value"].rlike(SECRET_VALUE)
+        named = F.concat(item["label"], F.lit("="))
+        return F.struct(
+            F.lit(known).alias("known"),
+            (F.lit(known) | secret).alias("seed"),
+            item["value"].alias("value"),
+            item["start"].alias("start"),
+            item["end"].alias("end"),
+            F.lower(F.when(item["label"] != "", named).otherwise(F.regexp_replace(item["words"], " +", " "))).alias("pattern"),
+        )
+
+    return F.concat(
+        F.transform(F.transform(F.transform(spans, placed), read), lambda s: described(s, True)),
+        F.transform(F.transform(F.transform(apart, placed), read), lambda m: described(m, False)),
+    )
 
 
-def confident_patterns(candidates: DataFrame) -> DataFrame:
-    """Patterns of high confidence, from rows of (seed, value, pattern)."""
+def confident_patterns(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns of high confidence that reveal something.
+
+    ``candidates`` holds (known, seed, value, pattern), ``texts`` the column
+    ``text`` of the whole corpus.
+    """
     graph = stored(
-        candidates.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")),
+        candidates.where("pattern <> ''")
+        .groupBy("pattern", "value")
+        .agg(F.max("seed").alias("seed"), F.max(~F.col("known")).alias("new"), F.count("*").alias("times")),
         "identifier_graph",
     )
-    scores = graph.select("pattern", "value", "seed", F.col("seed").cast("double").alias("score"))
+    scores = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         patterns = scores.groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds")
+            F.avg("score").alias("confidence"),
+            F.count_if("seed").alias("seeds"),
+            F.sum(F.when(F.col("seed"), F.col("times")).otherwise(0)).alias("before_seeds"),
+            F.max("new").alias("reveals"),
         )
         # Support damps what a pattern with few seeds says about a token.
         strength = F.col("confidence") * F.least(F.col("seeds") / MIN_SEEDS, F.lit(1.0))
@@ -129,8 +175,21 @@ def confident_patterns(candidates: DataFrame) -> DataFrame:
             .groupBy("value")
             .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("strength"))).alias("score"))
         )
-        scores = graph.join(values, "value").select("pattern", "value", "seed", "score")
-    return patterns.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS)).select("pattern")
+        scores = graph.join(values, "value")
+    sure = stored(
+        patterns.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS) & F.col("reveals")),
+        "identifier_patterns",
+    )
+    words = F.split(F.lower("text"), r"[ \t\n\x0b\f\r]+")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda one, other: F.concat_ws(" ", one, other))
+    counted = (
+        texts.select(F.explode(pairs).alias("pattern"))
+        .join(sure.where("NOT endswith(pattern, '=')").select("pattern", "before_seeds"), "pattern")
+        .groupBy("pattern", "before_seeds")
+        .count()
+    )
+    common = counted.where(F.col("before_seeds") < MIN_SHARE * F.col("count"))
+    return sure.join(common, "pattern", "left_anti").select("pattern")
 
 
 def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,17 +201,18 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    texts = pick(docs, **{id_col: id_col, "text": text_col})
     scanned = (
-        pick(docs, **{id_col: id_col, "text": text_col})
-        .select(id_col, text.alias("text"), format_spans(text).alias("spans"))
-        .select(id_col, "spans", _candidates(F.col("text"), F.col("spans")).alias("candidates"))
+        texts.select(id_col, text.alias("text"), format_spans(text).alias("spans"))
+        .withColumn("spaced", F.translate("text", "\t\n\x0b\f\r", "     "))
+        .select(id_col, "spans", _candidates(F.col("text"), F.col("spaced"), F.col("spans")).alias("candidates"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     rows = stored(scanned, "identifiers")
     candidates = rows.select("row", F.inline("candidates"))
     more = (
-        candidates.where("NOT seed")
-        .join(confident_patterns(candidates), "pattern", "left_semi")
+        candidates.where("NOT known")
+        .join(confident_patterns(candidates, texts), "pattern", "left_semi")
         .groupBy("row")
         .agg(F.collect_list(F.struct(F.lit(len(FORMATS)).alias("kind"), "start", "end")).alias("more"))
     )

@@ -113,6 +113,16 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id bigint, text string"))
     spans = {r["doc_id"]: r["s"] for r in found.select("doc_id", identifiers.span_text(F.col("spans")).alias("s")).collect()}
     assert spans[50] == "other:16:24" and spans[51] == "" and spans[3] == "email:16:34"
+    # Invented secrets: long ones teach their names, which then reveal a short one.
+    secrets = [(at, f'so token = "{at}f0e{at * 7919}ab77c{at}" or\n{"x" * 90} password={at:04}ab99{at}cdef00') for at in range(20)]
+    secrets += [(60, "my password=ab1234 here"), (61, "build = 20240117x and page: 12345")]
+    found = identifiers.find_identifiers(spark.createDataFrame(secrets, "doc_id bigint, text string"))
+    spans = {r["doc_id"]: r["spans"] for r in found.collect()}
+    assert [len(spans[at]) for at in (3, 19, 60, 61)] == [2, 2, 1, 0] and spans[60][0]["start"] == 12
+    # Words that are common elsewhere are no pattern, however many addresses follow them.
+    plenty = [*known, (50, "Please write to 5551234x now."), *[(at, "They write to friends.") for at in range(60, 90)]]
+    found = identifiers.find_identifiers(spark.createDataFrame(plenty, "doc_id bigint, text string"))
+    assert found.where("doc_id = 50 AND size(spans) > 0").count() == 0
     text = spark.createDataFrame([("é a@b.cd 1.2.3.4",)], "text string")
     assert text.select(identifiers.redact(F.col("text"), identifiers.format_spans(F.col("text")))).first()[0] == "é [email] [ip]"
 
