@@ -11,7 +11,8 @@ which confidence spreads for a few rounds:
 * a token that is no seed scores as its best supported pattern does.
 
 Tokens after patterns of high confidence are identifiers too, whatever their
-format.  Two words count only if a seed follows them most of the times they
+format.  Words before a value are sought back to the last match of its kind.
+Two words count only if a seed follows them most of the times they
 occur in the corpus, so that common words never become a pattern by chance.
 Everything runs as DataFrame operations without Python functions.
 """
@@ -55,7 +56,7 @@ MIN_SEEDS = 3
 #: Of all places where a pattern's two words occur, the share before a seed.
 MIN_SHARE = 0.5
 
-_SPANS = "array<struct<kind: int, start: int, end: int>>"
+_SPAN_TYPE = "array<struct<kind: int, start: int, end: int>>"
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -70,59 +71,68 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their places: array of (match, start, end), by code point.
+    """All matches with their places: array of (match, start, end, near), by code point.
+
+    ``near`` is the end of what lies between a match and the one before it.
 
     The text between matches gives the places, and is cut out only where there
     are any.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    lengths = F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
-    none = F.array().cast("array<struct<match: string, start: int, end: int>>")
+
+    def near(gap: Column) -> Column:
+        return F.substring_index(F.translate(gap, "\t\n\x0b\f\r", "     "), " ", -4).alias("near")
+
+    lengths = F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap"), near(gap)))
+    none = F.array().cast("array<struct<match: string, start: int, end: int, near: string>>")
 
     def follow(before: Column, item: Column) -> Column:
         start = F.coalesce(F.try_element_at(before, F.lit(-1))["end"], F.lit(0)) + item["gap"]
         end = start + F.length(item["match"])
-        return F.concat(before, F.array(F.struct(item["match"].alias("match"), start.alias("start"), end.alias("end"))))
+        place = F.struct(item["match"].alias("match"), start.alias("start"), end.alias("end"), item["near"].alias("near"))
+        return F.concat(before, F.array(place))
 
     # The last gap has no match after it.
     placed = F.aggregate(F.filter(lengths, lambda item: item["match"].isNotNull()), none, follow)
     return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
-def _format_spans(text: Column, number: int, kind: str) -> Column:
-    valid = F.filter(_matches(text, FORMATS[kind]), lambda m: _valid(kind, m["match"]))
-    return F.transform(valid, lambda m: F.struct(F.lit(number).alias("kind"), m["start"], m["end"]))
+def _format_matches(text: Column) -> Column:
+    """What the formats find: array of (kind, match, start, end, near), in order."""
+
+    def found(number: int, kind: str) -> Column:
+        valid = F.filter(_matches(text, FORMATS[kind]), lambda m: _valid(kind, m["match"]))
+        return F.transform(
+            valid, lambda m: F.struct(F.lit(number).alias("kind"), m["match"], m["start"], m["end"], m["near"])
+        )
+
+    return F.concat(*[found(number, kind) for number, kind in enumerate(FORMATS)])
+
+
+def _spans(matches: Column) -> Column:
+    return F.transform(matches, lambda m: F.struct(m["kind"], m["start"], m["end"])).cast(_SPAN_TYPE)
 
 
 def format_spans(text: Column) -> Column:
     """The spans that the formats find: array of (kind, start, end), in order."""
-    return F.concat(*[_format_spans(text, number, kind) for number, kind in enumerate(FORMATS)]).cast(_SPANS)
+    return _spans(_format_matches(text))
 
 
-def _candidates(text: Column, spaced: Column, spans: Column) -> Column:
+def _candidates(text: Column, known: Column) -> Column:
     """Format matches and other identifier-like tokens.
 
     An array of (known, seed, value, start, end, pattern); ``known`` marks format
-    matches, and a pattern that is a name ends in ``=``.  ``spaced`` is the text
-    with a space for every white-space character.
+    matches, and a pattern that is a name ends in ``=``.
     """
     apart = F.filter(
         _matches(text, TOKEN),
-        lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
+        lambda m: ~F.exists(known, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
     )
 
-    def placed(item: Column) -> Column:
-        return F.struct(
-            F.substring(text, item["start"] + 1, item["end"] - item["start"]).alias("value"),
-            item["start"].alias("start"),
-            item["end"].alias("end"),
-            F.substring_index(F.substring(spaced, F.lit(1), item["start"]), " ", -4).alias("near"),
-        )
-
     def read(item: Column) -> Column:
         return F.struct(
-            item["value"].alias("value"),
+            item["match"].alias("value"),
             item["start"].alias("start"),
             item["end"].alias("end"),
             F.regexp_extract(item["near"], LABEL, 1).alias("label"),
@@ -142,8 +152,8 @@ def _candidates(text: Column, spaced: Column, spans: Column) -> Column:
         )
 
     return F.concat(
-        F.transform(F.transform(F.transform(spans, placed), read), lambda s: described(s, True)),
-        F.transform(F.transform(F.transform(apart, placed), read), lambda m: described(m, False)),
+        F.transform(F.transform(known, read), lambda s: described(s, True)),
+        F.transform(F.transform(apart, read), lambda m: described(m, False)),
     )
 
 
@@ -203,9 +213,8 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = pick(docs, **{id_col: id_col, "text": text_col})
     scanned = (
-        texts.select(id_col, text.alias("text"), format_spans(text).alias("spans"))
-        .withColumn("spaced", F.translate("text", "\t\n\x0b\f\r", "     "))
-        .select(id_col, "spans", _candidates(F.col("text"), F.col("spaced"), F.col("spans")).alias("candidates"))
+        texts.select(id_col, text.alias("text"), _format_matches(text).alias("known"))
+        .select(id_col, _spans(F.col("known")).alias("spans"), _candidates(F.col("text"), F.col("known")).alias("candidates"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     rows = stored(scanned, "identifiers")
@@ -216,7 +225,7 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .groupBy("row")
         .agg(F.collect_list(F.struct(F.lit(len(FORMATS)).alias("kind"), "start", "end")).alias("more"))
     )
-    every = F.concat("spans", F.coalesce("more", F.array().cast(_SPANS)).cast(_SPANS))
+    every = F.concat("spans", F.coalesce("more", F.array().cast(_SPAN_TYPE)).cast(_SPAN_TYPE))
     return rows.select("row", id_col, "spans").join(more, "row", "left").select(id_col, F.array_sort(every).alias("spans"))
 
 
