@@ -16,47 +16,63 @@ from loglens.session import stored
 from loglens.sources.tables import read_table
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """Each document as one struct ``doc``, so that no column of its own meets one that a stage adds."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a ``__row`` that tells repeated doc_ids apart.
+    """Wrapped documents with a ``number`` that tells repeated doc_ids apart.
 
     The numbers are written with the rows: a second scan may be split
     differently, and would then number them differently.
     """
-    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    return stored(wrapped(docs).withColumn("number", F.monotonically_increasing_id()), "numbered_documents")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, those without words among them."""
     model = quality_rules.fit_model(docs, read_table(spark, folder, "labels"))
-    return quality_rules.judge(docs, model).where("kept").select(docs.columns)
+    return quality_rules.judge(wrapped(docs), model, text_col="doc.text").where("kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least doc_id of every group of near duplicates."""
+    """Keep the document with the least doc_id of every group of near duplicates.
+
+    One of several rows with that doc_id stays; null and empty texts form one
+    group.
+    """
     rows = numbered(docs)
-    keyed = rows.select(F.struct("doc_id", "__row").alias("key"), "text")
+    keyed = rows.select(F.struct("doc.doc_id", "number").alias("key"), "doc.text")
     groups = simhash.near_duplicates(keyed, id_col="key", shingle=3, max_bits=2)
-    first = groups.where("key = component_id").select("key.__row")
-    return rows.join(first, "__row", "left_semi").select(docs.columns)
+    first = groups.where("key = component_id").select("key.number")
+    return rows.join(first, "number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    marked = decontaminate.mark_passages(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(F.size("hit_spans") == 0).select(docs.columns)
+    marked = decontaminate.mark_passages(wrapped(docs), read_table(spark, folder, "benchmark"), text_col="doc.text")
+    return marked.where(F.size("hit_spans") == 0).select("doc.*")
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal identifiers by their kind, and bring n_chars up to date."""
+    """Replace personal identifiers by their kind, and bring n_chars up to date.
+
+    Texts without identifiers stay as they are, null ones too.
+    """
     rows = numbered(docs)
-    found = identifiers.find_identifiers(rows, id_col="__row").where(F.size("spans") > 0)
-    joined = rows.join(stored(found, "identifier_spans"), "__row", "left")
-    text = F.when(F.col("spans").isNotNull(), identifiers.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    redacted = joined.withColumn("text", text)
+    texts = rows.select("number", "doc.text")
+    found = identifiers.find_identifiers(texts, id_col="number").where(F.size("spans") > 0)
+    joined = rows.join(stored(found, "identifier_spans"), "number", "left")
+    text = F.col("doc.text")
+    redacted = joined.withColumn(
+        "redacted", F.when(F.col("spans").isNotNull(), identifiers.redact(text, F.col("spans"))).otherwise(text)
+    )
+    changed = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:
-        length = F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
-        redacted = redacted.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+        length = F.when(F.col("spans").isNotNull(), F.length("redacted")).otherwise(F.col("doc.n_chars"))
+        changed["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return redacted.select([changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
