@@ -207,7 +207,10 @@ def fit_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
     rows = (
         pick(docs, doc_id="doc_id", text="text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("quality", _measured(F.col("text"), None).alias("m"))
+        .select("doc_id", "quality", _measured(F.col("text"), None).alias("m"))
+        # A repeated doc_id counts once, so labels bound what reaches the driver.
+        .groupBy("doc_id", "quality")
+        .agg(F.min("m").alias("m"))
         .select("quality", *[f"m.{name}" for name in STATISTICS])
         .toPandas()
     )
