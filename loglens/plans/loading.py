@@ -17,7 +17,7 @@ from loglens.functions.accesslog import is_access_line
 from loglens.operators import counters, hits, requests
 from loglens.plans.sql_fragments import ACCEPTED, REQUEST_FIELDS, clf_group
 from loglens.session import job_folder, new_output_folder, source_key, stored
-from loglens.sources import erasure, store, tables
+from loglens.sources import erasure, sharing, store, tables
 
 LOOKUP_ID = 500
 LOOKUP_CLIENT = "10.153.239.5"
@@ -174,6 +174,16 @@ def erase_client(spark: SparkSession, root: str, ip: str = LOOKUP_CLIENT) -> Dat
     return erasure.erase_client(spark, folder, ip)
 
 
+def shareable_request_log(spark: SparkSession, root: str, keys_path: str | None = None) -> DataFrame:
+    """Write a new copy of the request log with pseudonyms for clients and users, and read it back.
+
+    ``keys_path`` is the folder that keeps the secret keys, by default one
+    beside the copies.  Don't share it.
+    """
+    keys = sharing.pseudonym_keys(spark, keys_path or job_folder(spark, "pseudonym_keys"))
+    return stored(sharing.shareable_requests(tables.raw_lines(spark, root), keys), "shareable_requests")
+
+
 def load_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Per listed log file: lines, accepted and rejected counts (zeros when empty)."""
     lines = tables.access_lines(spark, root).select("log_file", "line")

@@ -69,7 +69,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -124,7 +124,7 @@ def load_access_log(
     marker = os.path.join(store, "_load.json")
     # Mark the store incomplete before touching any table, so a load that
     # fails part-way never leaves an earlier completion marker in place.
-    if _exists(spark, marker):
+    if path_exists(spark, marker):
         write_text(spark, marker, json.dumps({"complete": False, "layout": STORE_LAYOUT}))
     numbered = parsed_requests(lines, files)
     parted = numbered.withColumn("part", F.floor(F.col("id") / REQUESTS_PER_PART))
