@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,15 @@ def test_random_numbers_match_plain_search():
         assert [tuple(run) for run in runs.tolist()] == plain_runs(words)
 
 
+def test_blocks_of_documents_are_read_a_few_at_a_time(spark, docs, monkeypatch):
+    monkeypatch.setattr(linededup, "BLOCK_BYTES", 1)
+    blocks = linededup._blocks(docs.select("doc_id", "text"), 10)
+    files = [pq.ParquetFile(unquote(urlparse(file).path)).metadata for file in blocks.inputFiles()]
+    assert max(file.num_rows for file in files) > linededup.BLOCKS_TOGETHER
+    for file in files:
+        assert all(file.row_group(at).num_rows <= linededup.BLOCKS_TOGETHER for at in range(file.num_row_groups))
+
+
 @pytest.mark.parametrize("block_bytes, shard_questions", [(4_000_000, 2_000_000), (3_000, 40)])
 def test_repeated_lines_match_plain_search(spark, docs, monkeypatch, block_bytes, shard_questions):
     monkeypatch.setattr(linededup, "BLOCK_BYTES", block_bytes)
