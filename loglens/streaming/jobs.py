@@ -44,6 +44,8 @@ from loglens.sources.files import relative_path, with_line_positions
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "text_file string, line_no bigint, line string"
 LISTENS_SCHEMA = "user_id bigint, artist_id bigint, weight bigint"
+#: Partitions, at most, of a state with one row per hour.
+HOUR_PARTITIONS = 8
 
 
 def last_request_id(spark: SparkSession, requests_out: str, epoch: int) -> int:
@@ -114,7 +116,14 @@ def _start(
     checkpoint: str,
     name: str,
     available_now: bool,
+    most_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a stream; ``most_partitions`` limits those of its state.
+
+    Every micro-batch opens and commits each partition of the state, so a small
+    state in many costs more than the rows.  A checkpoint keeps the number that
+    its first start gave it.
+    """
     stream = (
         result.writeStream.outputMode(mode)
         .foreachBatch(writer)
@@ -124,7 +133,16 @@ def _start(
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(
         processingTime="30 seconds"
     )
-    return stream.start()
+    if most_partitions is None:
+        return stream.start()
+    # A stream takes its settings from the session when it starts.
+    conf = result.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(int(usual), most_partitions))
+    try:
+        return stream.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
@@ -197,14 +215,16 @@ def start_hourly_hits_stream(
     lines.  State is one row per hour (plus one for unreadable times), so it
     stays small.
     """
-    timed = lines.select(utc_time(accepted_group("line", 4)).alias("utc"))
+    timed = lines.select(accepted_group("line", 4).alias("time")).select(utc_time("time").alias("utc"))
     totals = timed.groupBy(
         utc_hour("utc").alias("hour_utc")
     ).agg(F.count(F.lit(1)).alias("hits"))
     # Rejected lines and unreadable times form one NULL-hour group, left out
     # when publishing.
     writer = _snapshot_writer(output, lambda batch: batch.where(F.col("hour_utc").isNotNull()))
-    return _start(totals, "complete", writer, checkpoint, "hourly_hits", available_now)
+    return _start(
+        totals, "complete", writer, checkpoint, "hourly_hits", available_now, HOUR_PARTITIONS
+    )
 
 
 def start_windowed_url_hits_stream(

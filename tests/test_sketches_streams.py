@@ -167,6 +167,23 @@ def test_windowed_counts_include_open_windows_and_drop_late_rows(spark, scratch)
     assert got == want
 
 
+def test_hourly_stream_keeps_its_small_state_in_few_partitions(spark, scratch):
+    # Made-up requests of 40 hours.
+    lines = [("f", h, f'10.0.0.1 - - [{1 + h // 24:02d}/Feb/2026:{h % 24:02d}:05:00 +0000] "GET /a HTTP/1.1" 200 1') for h in range(40)]
+    landing, ckpt, out = (os.path.join(scratch, n) for n in ("landing", "ckpt", "out"))
+    _land(spark, spark.createDataFrame(lines, jobs.ACCESS_LINES_SCHEMA), landing, "000")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        jobs.run_to_end(jobs.start_hourly_hits_stream(jobs.landed_files(spark, landing, jobs.ACCESS_LINES_SCHEMA), ckpt, out))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [r["hits"] for r in jobs.read_snapshot(spark, out).collect()] == [1] * 40
+    partitions = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(partitions) == jobs.HOUR_PARTITIONS
+
+
 def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
     lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
     landing, ckpt, out = (os.path.join(scratch, n) for n in ("text", "ckpt", "out"))
