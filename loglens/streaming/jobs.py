@@ -26,7 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -179,10 +179,19 @@ def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
 # ------------------------------------------------------------------ counters
 
 
+def _computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``columns``, each computed once a row, also when a later filter needs it.
+
+    Spark moves a filter below a plain projection and then computes its
+    columns for the filter and again for the result; past a generator it does not.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def accepted_key_stream(lines: DataFrame, key: str) -> DataFrame:
     """The client ('ip') or parsed URL ('url') of each accepted line."""
     group = {"ip": 1, "url": 6}[key]
-    return lines.select(accepted_group("line", group).alias(key)).where(F.col(key).isNotNull())
+    return _computed_once(lines, accepted_group("line", group).alias(key)).where(F.col(key).isNotNull())
 
 
 def start_counter_stream(

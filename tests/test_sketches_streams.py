@@ -184,6 +184,13 @@ def test_hourly_stream_keeps_its_small_state_in_few_partitions(spark, scratch):
     assert len(partitions) == jobs.HOUR_PARTITIONS
 
 
+def test_counter_stream_matches_a_line_once(spark, small_root, capsys):
+    lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
+    for key in ("ip", "url"):
+        jobs.accepted_key_stream(lines, key).explain()
+        assert capsys.readouterr().out.count("regexp_extract(") == 1
+
+
 def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
     lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
     landing, ckpt, out = (os.path.join(scratch, n) for n in ("text", "ckpt", "out"))
