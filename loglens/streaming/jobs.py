@@ -236,6 +236,14 @@ def start_hourly_hits_stream(
     )
 
 
+def timed_url_stream(lines: DataFrame) -> DataFrame:
+    """The event time and parsed URL of each line, NULL where it has none."""
+    cut = _computed_once(
+        lines, accepted_group("line", 4).alias("time"), accepted_group("line", 6).alias("url")
+    )
+    return _computed_once(cut, event_instant("time").alias("event_time"), "url")
+
+
 def start_windowed_url_hits_stream(
     lines: DataFrame,
     checkpoint: str,
@@ -251,10 +259,7 @@ def start_windowed_url_hits_stream(
     minus ``watermark``) passes a window's end, its state is released and
     later rows for it are dropped.
     """
-    rows = lines.select(
-        event_instant(accepted_group("line", 4)).alias("event_time"),
-        accepted_group("line", 6).alias("url"),
-    )
+    rows = timed_url_stream(lines)
     # The window drops rows without an event time: rejected lines and
     # unreadable times.
     counted = (

@@ -191,6 +191,13 @@ def test_counter_stream_matches_a_line_once(spark, small_root, capsys):
         assert capsys.readouterr().out.count("regexp_extract(") == 1
 
 
+def test_windowed_stream_cuts_time_and_url_out_once(spark, small_root, capsys):
+    lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
+    # Windows leave out rows without a time.
+    jobs.timed_url_stream(lines).where("event_time IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 2
+
+
 def test_counter_stream_over_landing_text_files(spark, small_root, scratch):
     lines = spark.read.parquet(os.path.join(small_root, "access_lines.parquet"))
     landing, ckpt, out = (os.path.join(scratch, n) for n in ("text", "ckpt", "out"))
