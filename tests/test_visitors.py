@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from loglens.operators import navigation
 from loglens.plans import traffic
 from loglens.plans.sql_fragments import ACCEPTED, clf_group, utc_time
 from tests.compare import duck
@@ -79,6 +80,14 @@ def test_importance_solves_its_equation(spark, root, rows):
     assert all(got[page] == pytest.approx(value, abs=1e-9) for page, value in want.items())
 
 
+def test_importance_takes_few_steps(spark, root, monkeypatch):
+    written = []
+    store = navigation.stored
+    monkeypatch.setattr(navigation, "stored", lambda df, job: written.append(job) or store(df, job))
+    traffic.page_importance(spark, root)
+    assert written.count("page_values") <= 8
+
+
 def test_templates_match_plain_rule(spark, root, rows):
     hits = Counter(url for _, url, _, _ in rows)
     going = {url: ([], url.split("?")[0].split("/")) for url in hits}
