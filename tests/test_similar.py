@@ -14,6 +14,13 @@ def test_pieces_do_not_change_the_result(spark, odd_root):
     assert len(whole) > 100
 
 
+def test_popular_artists_do_not_change_the_result(spark, odd_root):
+    plays = tables.listens(spark, odd_root)
+    whole = rows_of_spark(similar_artists(plays, 10))
+    for popular in (0, 2):
+        assert same_rows(rows_of_spark(similar_artists(plays, 10, popular=popular)), whole)
+
+
 def test_no_signal_no_neighbour(spark):
     rows = [(1, 1, 5), (1, 2, 0), (1, 3, None), (2, 1, 1), (2, 4, 1), (2, 4, 1), (3, 4, 2), (1, 4, -1)]
     got = similar_artists(spark.createDataFrame(rows, "user_id bigint, artist_id bigint, weight bigint"))
