@@ -57,19 +57,21 @@ def _dash_is_null(c: Column) -> Column:
     return F.nullif(c, F.lit("-"))
 
 
-def request_fields(line: str | Column = "line") -> list[Column]:
-    """The nine typed request columns of an accepted line.
+# The order in which one match lists its groups.  The time may hold a line
+# break but no "]", so it comes last and ends at the first break followed by one.
+_LISTED = (1, 2, 3, 5, 6, 7, 8, 9, 4)
 
-    ``identity``, ``username`` and ``size`` are NULL when written as '-';
-    ``protocol`` is '' when the request has none; ``time`` stays text.
-    Only meaningful on lines for which :func:`is_access_line` holds.
-    """
-    # One match gives all fields, a line each.  The time may hold a line break
-    # but no "]", so it comes last and ends at the first break followed by one.
-    order = [1, 2, 3, 5, 6, 7, 8, 9, 4]
-    listed = "\n".join(f"${group}" for group in order) + "\n]"
-    found = F.split(F.regexp_replace(_col(line), patterns.CLF, listed), "\n", len(order))
-    g = {patterns.CLF_FIELDS[group - 1]: found[at] for at, group in enumerate(order)}
+
+def request_match(line: str | Column = "line") -> Column:
+    """The texts of all nine groups of an accepted line, from one match."""
+    listed = "\n".join(f"${group}" for group in _LISTED) + "\n]"
+    return F.split(F.regexp_replace(_col(line), patterns.CLF, listed), "\n", len(_LISTED))
+
+
+def fields_of_match(match: str | Column) -> list[Column]:
+    """The nine typed request columns, from what :func:`request_match` gives."""
+    found = _col(match)
+    g = {patterns.CLF_FIELDS[group - 1]: found[at] for at, group in enumerate(_LISTED)}
     g["time"] = F.substring_index(g["time"], "\n]", 1)
     return [
         g["ip"].alias("ip"),
@@ -84,6 +86,16 @@ def request_fields(line: str | Column = "line") -> list[Column]:
     ]
 
 
+def request_fields(line: str | Column = "line") -> list[Column]:
+    """The nine typed request columns of an accepted line.
+
+    ``identity``, ``username`` and ``size`` are NULL when written as '-';
+    ``protocol`` is '' when the request has none; ``time`` stays text.
+    Only meaningful on lines for which :func:`is_access_line` holds.
+    """
+    return fields_of_match(request_match(line))
+
+
 def utc_time(time: str | Column = "time") -> Column:
     """The CLF time text as a zone-less UTC timestamp, NULL when unreadable.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import is_access_line, request_fields
+from loglens.functions.accesslog import fields_of_match, is_access_line, request_match
 from loglens.session import stored
 
 #: Line numbers of a file that are counted together.
@@ -52,7 +52,17 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     Rejected lines are dropped here; :func:`split_malformed` returns them.
     """
     keep = [c for c in lines.columns if c != "line"]
-    return lines.where(is_access_line("line")).select(*keep, *request_fields("line"))
+    return _with_fields(lines.where(is_access_line("line")), *keep)
+
+
+def _with_fields(accepted: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the typed request columns of accepted lines.
+
+    The match passes a generator, so Spark makes it once a row; in a plain
+    projection it makes it again for the columns that may be NULL.
+    """
+    matched = accepted.select(*keep, F.inline(F.array(F.struct(request_match("line").alias("__match")))))
+    return matched.select(*keep, *fields_of_match("__match"))
 
 
 def _block_starts(accepted: DataFrame, files: DataFrame | None) -> DataFrame:
@@ -117,7 +127,7 @@ def parsed_requests(lines: DataFrame, files: DataFrame | None = None, start: int
     the nine-field parse runs once per line.
     """
     numbered = number_lines(lines.where(is_access_line("line")), files, start)
-    return numbered.select("id", "log_file", "line_no", *request_fields("line"))
+    return _with_fields(numbered, "id", "log_file", "line_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -102,3 +102,12 @@ def test_count_output_is_sorted_text(spark, scratch):
 
     with pytest.raises(Exception):
         write_counts(counts, out, "url", "hits")
+
+
+def test_a_stored_line_is_matched_once_for_its_fields(spark):
+    line = '10.0.0.1 - - [01/Feb/2026:00:00:00 +0000] "GET /made-up HTTP/1.1" 200 5'
+    lines = spark.createDataFrame([("made-up", 1, line)], "log_file string, line_no bigint, line string")
+    parsed = requests.parse_access_log(lines)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert tuple(parsed.first())[2:5] == ("10.0.0.1", None, None)
