@@ -165,8 +165,8 @@ def read_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """The current rows of a totals stream: for each key, the last one published."""
     published = spark.read.parquet(output)
     values = [c for c in published.columns if c not in (*keys, "epoch")]
-    newest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("newest"))
-    return newest.select(*keys, "newest.*")
+    # Column by column: Spark would sort all rows to keep a struct for each key.
+    return published.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
 
 
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:

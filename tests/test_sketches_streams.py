@@ -106,6 +106,16 @@ def test_counter_stream_survives_restart(spark, small_root, scratch):
     assert same_rows(got, want)
 
 
+def test_totals_are_the_newest_published_rows_found_without_a_sort(spark, scratch):
+    # Made-up totals: b changes to NULL, c comes later.
+    for epoch, rows in enumerate([[("a", 1, 5), ("b", 2, 6)], [("b", None, 7), ("c", 3, 8)]]):
+        spark.createDataFrame(rows, "key string, count bigint, size bigint").write.parquet(f"{scratch}/epoch={epoch}")
+    totals = jobs.read_totals(spark, scratch, ["key"])
+    assert totals.columns == ["key", "count", "size"]
+    assert {tuple(row) for row in totals.collect()} == {("a", 1, 5), ("b", None, 7), ("c", 3, 8)}
+    assert "Sort" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_word_stream_equals_batch(spark, small_root, scratch):
     docs = spark.read.parquet(os.path.join(small_root, "text_lines.parquet"))
     landing, ckpt, out = (os.path.join(scratch, n) for n in ("landing", "ckpt", "out"))
